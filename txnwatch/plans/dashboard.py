@@ -163,3 +163,60 @@ def read_store_back(spark: SparkSession, folder: str, url: str | None = None, sl
     store = JdbcStore(url or derby_url(spark, "stores/derby"), "FRAUDTRANS")
     jdbc_append(load(spark, folder, "flagged_store").select(*STORE.fieldNames()), store.url, store.table)
     return store.read(spark, column="src_offset", slices=slices)
+
+
+# Reference SQL (DuckDB dialect) for the reports above, over the tables as views.
+_KEY = "rtrim(lower({c}), ' ')"
+_AMT = "CASE WHEN Amount IS NOT NULL AND NOT isnan(Amount) THEN Amount END"
+_HOUR = (r"CASE WHEN regexp_full_match(Timestamp, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}') "
+         r"AND try_strptime(Timestamp, '%d-%m-%Y %H:%M') IS NOT NULL "
+         r"THEN CAST(substr(Timestamp, 12, 2) AS INTEGER) END")
+_TIME = (r"CASE WHEN regexp_full_match(Timestamp, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}') "
+         r"THEN try_strptime(Timestamp, '%d-%m-%Y %H:%M') END")
+
+STORED_ROWS_SQL = f"SELECT {', '.join(TXN_FIELDS)} FROM flagged_store"
+
+TOP_ACCOUNTS_BY_FLAGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY flagged_rows DESC, account) AS INTEGER) AS rank, account, flagged_rows
+FROM (SELECT {_KEY.format(c='AccountID')} AS account, count(*) AS flagged_rows FROM flagged_store
+      WHERE AccountID IS NOT NULL GROUP BY 1 ORDER BY flagged_rows DESC, account LIMIT 10)
+"""
+
+FLAGGED_TOTAL_PER_MERCHANT_SQL = f"""
+SELECT {_KEY.format(c='Merchant')} AS merchant, count(*) AS flagged_rows, CAST(sum(Amount) AS DECIMAL(28,2)) AS total
+FROM flagged_store GROUP BY 1
+"""
+
+LARGEST_WITHDRAWALS_SQL = f"""
+SELECT {', '.join(TXN_FIELDS)} FROM flagged_store
+WHERE {_KEY.format(c='TransactionType')} = 'withdrawal' AND Amount IS NOT NULL
+ORDER BY Amount DESC, TransactionID NULLS LAST, Timestamp NULLS LAST, AccountID NULLS LAST, Merchant NULLS LAST,
+         Location NULLS LAST, src_partition NULLS LAST, src_offset NULLS LAST
+LIMIT 10
+"""
+
+STORED_ROWS_PER_HOUR_SQL = f"SELECT {_HOUR} AS hour, count(*) AS flagged_rows FROM flagged_store GROUP BY 1"
+
+HOURLY_ACTIVITY_SQL = f"""
+SELECT {_HOUR} AS hour, count(*) AS txn_count, sum({_AMT}) AS amount_total, count(DISTINCT AccountID) AS accounts
+FROM txn_history GROUP BY 1
+"""
+
+ACCOUNT_ACTIVITY_SQL = f"""
+SELECT {_KEY.format(c='AccountID')} AS account, count(*) AS txn_count, sum({_AMT}) AS amount_total,
+       max({_AMT}) AS amount_max, min({_TIME}) AS first_time, max({_TIME}) AS last_time
+FROM txn_history GROUP BY 1
+"""
+
+
+def _group_activity_sql(column: str, name: str) -> str:
+    return f"""
+SELECT {_KEY.format(c=column)} AS {name}, count(*) AS txn_count, sum({_AMT}) AS amount_total,
+       avg({_AMT}) AS amount_avg
+FROM txn_history GROUP BY 1
+"""
+
+
+MERCHANT_ACTIVITY_SQL = _group_activity_sql("Merchant", "merchant")
+TYPE_ACTIVITY_SQL = _group_activity_sql("TransactionType", "transaction_type")
+LOCATION_ACTIVITY_SQL = _group_activity_sql("Location", "location")

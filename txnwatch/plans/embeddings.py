@@ -63,3 +63,37 @@ def retrieve_tables_for_questions(spark: SparkSession, folder: str, k: int = 3)
 
 
 __all__ = ["Window"]
+
+
+# Reference SQL (DuckDB dialect): brute-force cosine neighbours over clean vectors.
+_CLEAN = """(SELECT {id} AS id, CAST(embedding AS DOUBLE[]) AS v FROM {table}
+   WHERE embedding IS NOT NULL AND len(embedding) = (SELECT len(embedding) FROM {table}
+     WHERE embedding IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+   AND list_count(embedding) = len(embedding)
+   AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))
+   AND list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0)"""
+
+NEAREST_THREE_BY_COSINE_SQL = f"""
+WITH e AS {_CLEAN.format(id='vec_id', table='embeddings')},
+     p AS (SELECT a.id AS vec_id, b.id AS neighbour_id,
+                  list_dot_product(a.v, b.v) / (sqrt(list_dot_product(a.v, a.v)) * sqrt(list_dot_product(b.v, b.v)))
+                    AS similarity
+           FROM e a JOIN e b ON a.id <> b.id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY similarity DESC, neighbour_id) AS rank FROM p)
+SELECT vec_id, CAST(rank AS INTEGER) AS rank, neighbour_id, similarity FROM r WHERE rank <= 3
+"""
+
+TOP_THREE_TABLES_PER_QUESTION_SQL = f"""
+WITH t AS {_CLEAN.format(id='table_name', table='table_index')},
+     q AS (SELECT ask_id AS id, CAST(embedding AS DOUBLE[]) AS v FROM ask_log
+           WHERE embedding IS NOT NULL AND len(embedding) = (SELECT len(v) FROM t LIMIT 1)
+             AND list_count(embedding) = len(embedding)
+             AND NOT list_bool_or(list_transform(embedding, lambda x: isnan(x)))
+             AND list_dot_product(CAST(embedding AS DOUBLE[]), CAST(embedding AS DOUBLE[])) > 0),
+     p AS (SELECT q.id AS ask_id, t.id AS table_name,
+                  list_dot_product(q.v, t.v) / (sqrt(list_dot_product(q.v, q.v)) * sqrt(list_dot_product(t.v, t.v)))
+                    AS similarity
+           FROM q JOIN t ON true),
+     r AS (SELECT *, row_number() OVER (PARTITION BY ask_id ORDER BY similarity DESC, table_name) AS rank FROM p)
+SELECT ask_id, CAST(rank AS INTEGER) AS rank, table_name, similarity FROM r WHERE rank <= 3
+"""

@@ -130,3 +130,70 @@ def assemble_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def seeded_split(spark: SparkSession, folder: str, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Training rows labelled train or test from a seeded hash of all seven fields."""
     return train_test_split(training_rows(history(spark, folder)), TXN_FIELDS, test, seed)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables as views.
+_USABLE = "Amount IS NOT NULL AND NOT isnan(Amount)"
+_SEVEN = "Timestamp, TransactionID, AccountID, Amount, Merchant, TransactionType, Location"
+
+ROWS_WITH_USABLE_AMOUNT_SQL = f"SELECT {_SEVEN} FROM txn_history WHERE {_USABLE}"
+
+FIRST_ROWS_IN_ORDER_SQL = f"""
+SELECT {_SEVEN} FROM txn_history
+ORDER BY TransactionID NULLS LAST, Timestamp NULLS LAST, AccountID NULLS LAST, Amount NULLS LAST,
+         Merchant NULLS LAST, TransactionType NULLS LAST, Location NULLS LAST
+LIMIT 20
+"""
+
+MONEY_OF_EACH_AMOUNT_SQL = """
+SELECT Amount AS amount, TRY_CAST(CAST(Amount AS VARCHAR) AS DECIMAL(18,2)) AS money, count(*) AS rows
+FROM txn_history GROUP BY Amount
+"""
+
+TIMESTAMP_OF_EACH_TEXT_SQL = r"""
+SELECT Timestamp AS ts_text,
+       CASE WHEN regexp_full_match(Timestamp, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}')
+            THEN try_strptime(Timestamp, '%d-%m-%Y %H:%M') END AS event_time,
+       count(*) AS rows
+FROM txn_history GROUP BY Timestamp
+"""
+
+Z_SCORES_SQL = f"""
+WITH t AS (SELECT {_SEVEN} FROM txn_history WHERE {_USABLE}),
+     s AS (SELECT avg(Amount) AS m, stddev_pop(Amount) AS sd FROM t)
+SELECT t.*, CASE WHEN s.sd = 0 THEN 0.0 ELSE (Amount - s.m) / s.sd END AS z FROM t, s
+"""
+
+FAR_FROM_FIXED_CENTRES_SQL = f"""
+WITH z AS ({Z_SCORES_SQL}),
+     d AS (SELECT *, CASE WHEN abs(z - 1.6) < abs(z + 0.4) THEN 1 ELSE 0 END AS cluster,
+                  least(abs(z + 0.4), abs(z - 1.6)) AS distance FROM z),
+     c AS (SELECT quantile_cont(distance, 0.95) AS cut FROM d)
+SELECT {_SEVEN}, z, CAST(cluster AS INTEGER) AS cluster, distance FROM d, c WHERE distance > c.cut
+"""
+
+EXACT_AMOUNT_PERCENTILES_SQL = f"""
+SELECT unnest([0.5, 0.95, 0.99]::DOUBLE[]) AS q, unnest(quantile_cont(Amount, [0.5, 0.95, 0.99])) AS value
+FROM txn_history WHERE {_USABLE}
+"""
+
+ABOVE_95TH_PERCENTILE_SQL = f"""
+WITH t AS (SELECT {_SEVEN} FROM txn_history WHERE {_USABLE})
+SELECT t.* FROM t, (SELECT quantile_cont(Amount, 0.95) AS cut FROM t) c WHERE Amount > c.cut
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH t AS (SELECT * FROM txn_history WHERE {_USABLE}),
+     long AS (
+       SELECT 'Merchant' AS column_name, Merchant AS value FROM t
+       UNION ALL SELECT 'TransactionType', TransactionType FROM t
+       UNION ALL SELECT 'Location', Location FROM t),
+     counts AS (SELECT column_name, value, count(*) AS count FROM long GROUP BY ALL)
+SELECT column_name, value, count,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) - 1 AS INTEGER) AS index
+FROM counts WHERE value IS NOT NULL
+UNION ALL
+SELECT column_name, NULL, sum(CASE WHEN value IS NULL THEN count ELSE 0 END),
+       CAST(count(value) AS INTEGER)
+FROM counts GROUP BY column_name
+"""
