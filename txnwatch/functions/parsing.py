@@ -63,21 +63,14 @@ def parse_json(text: Column | str, schema: T.StructType = TYPED_MESSAGE) -> Colu
     """
     text = _col(text)
     parsed = F.from_json(text, schema, {"allowSingleQuotes": "false"})
-    if any(isinstance(f.dataType, T.StringType) for f in schema.fields):
-        # A bare NaN or Infinity read as text comes back quoted; drop the quotes.
-        parsed = F.struct(
-            *[
-                (
-                    F.regexp_replace(parsed[f.name], r'^"(NaN|[+-]?Infinity)"$', "$1")
-                    if isinstance(f.dataType, T.StringType)
-                    else parsed[f.name]
-                ).alias(f.name)
-                for f in schema.fields
-            ]
-        )
     return F.when(is_json_object(text), parsed)
 
 
+def text_field(parsed: Column, name: str) -> Column:
+    """A text field of a parsed struct; a bare NaN or Infinity read as text loses its added quotes."""
+    return F.regexp_replace(parsed[name], r'^"(NaN|[+-]?Infinity)"$', "$1")
+
+
 def parse_transaction(text: Column | str, typed: bool = True) -> Column:
     """A message parsed into the seven fields, with a decimal or a text amount."""
     return parse_json(text, TYPED_MESSAGE if typed else TEXT_MESSAGE)

@@ -13,6 +13,7 @@ from txnwatch.functions.parsing import (
     parse_money_text,
     parse_timestamp,
     parse_transaction,
+    text_field,
 )
 from txnwatch.operators.transforms import decode_envelope
 from txnwatch.plans.tables import load, table_path
@@ -27,14 +28,16 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def topic_of(folder: str, name: str = "txn_topic") -> Topic:
-    """The message log kept as ``<folder>/<name>.parquet``."""
-    return Topic(path=folder, glob=f"{name}.parquet")
+    """The message log kept as ``<folder>/<name>.parquet``, read with at least eight partitions."""
+    return Topic(path=folder, glob=f"{name}.parquet", min_partitions=8)
 
 
 def parsed_fields(messages: DataFrame, typed: bool = True) -> DataFrame:
     """Messages with the seven parsed fields, keeping their position columns."""
     parsed = parse_transaction(as_text("value"), typed).alias("t")
-    return messages.select(*POSITION, parsed).select(*POSITION, *[F.col(f"t.{f}").alias(f) for f in TXN_FIELDS])
+    step = messages.select(*POSITION, parsed)
+    fields = [F.col(f"t.{f}") if typed else text_field(F.col("t"), f) for f in TXN_FIELDS]
+    return step.select(*POSITION, *[c.alias(f) for c, f in zip(fields, TXN_FIELDS)])
 
 
 def as_store_rows(messages: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class Topic:
     servers: str | None = None
     name: str | None = None
     options: dict = field(default_factory=dict)
+    # Spread reads over at least this many partitions: Kafka splits offset ranges
+    # itself; a file log with fewer input splits is spread round-robin.
+    min_partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -36,7 +39,10 @@ class Topic:
 
 
 def _kafka_options(topic: Topic) -> dict:
-    return {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, **topic.options}
+    opts = {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, **topic.options}
+    if topic.min_partitions:
+        opts["minPartitions"] = str(topic.min_partitions)
+    return opts
 
 
 def topic_scan(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -47,7 +53,10 @@ def topic_scan(spark: SparkSession, topic: Topic) -> DataFrame:
     reader = spark.read.schema(ENVELOPE)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
-    return reader.parquet(topic.path).select(*ENVELOPE.fieldNames())
+    df = reader.parquet(topic.path).select(*ENVELOPE.fieldNames())
+    if topic.min_partitions and df.rdd.getNumPartitions() < topic.min_partitions:
+        df = df.repartition(topic.min_partitions)
+    return df
 
 
 def _start_offsets_path(checkpoint: str) -> str:
@@ -87,6 +96,8 @@ def topic_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(topic.path).select(*ENVELOPE.fieldNames())
+    if topic.min_partitions:
+        stream = stream.repartition(topic.min_partitions)
     if starting == "earliest":
         return stream
     if starting != "latest":
