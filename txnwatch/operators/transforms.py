@@ -70,3 +70,13 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -
     if order_by:
         df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     return df.limit(n)
+
+
+def percentile_outliers(df: DataFrame, score: str, q: float = 0.95, exact: bool = True) -> DataFrame:
+    """Rows whose score is strictly above one global percentile of it (rows at the cut-off stay out)."""
+    from txnwatch.operators.stats import score_percentile
+
+    cutoff = score_percentile(df, score, q, exact=exact)
+    if cutoff is None:
+        return df.limit(0)
+    return df.where(F.col(score) > F.lit(cutoff))

@@ -54,3 +54,17 @@ def topic_publish(df: DataFrame, topic: Topic, columns=TXN_FIELDS, partitions: i
         F.lit(0).alias("timestampType"),
     )
     out.write.mode("append").parquet(topic.path)
+
+
+def topic_publish_stream(sdf: DataFrame, topic: Topic, checkpoint: str, columns=TXN_FIELDS, drain: bool = True):
+    """Publish a stream as keyless JSON messages, with its own checkpoint."""
+    from txnwatch.streaming.writers import run_to_end
+
+    if topic.is_kafka:
+        opts = {"kafka.bootstrap.servers": topic.servers, "topic": topic.name, **topic.options}
+        w = message_values(sdf, columns).writeStream.format("kafka").options(**opts)
+    else:
+        w = sdf.writeStream.foreachBatch(lambda batch, _: topic_publish(batch, topic, columns))
+    w = w.option("checkpointLocation", checkpoint)
+    query = (w.trigger(availableNow=True) if drain else w).start()
+    return run_to_end(query) if drain else query
