@@ -165,7 +165,7 @@ def read_store_back(spark: SparkSession, folder: str, url: str | None = None, sl
     return store.read(spark, column="src_offset", slices=slices)
 
 
-# Reference SQL (DuckDB dialect) for the reports above, over the tables as views.
+# SQL (DuckDB dialect) stating what the reports above return, over the tables as views; the tests compare them.
 _KEY = "rtrim(lower({c}), ' ')"
 _AMT = "CASE WHEN Amount IS NOT NULL AND NOT isnan(Amount) THEN Amount END"
 _HOUR = (r"CASE WHEN regexp_full_match(Timestamp, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}') "

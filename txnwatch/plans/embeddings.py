@@ -65,7 +65,7 @@ def retrieve_tables_for_questions(spark: SparkSession, folder: str, k: int = 3)
 __all__ = ["Window"]
 
 
-# Reference SQL (DuckDB dialect): brute-force cosine neighbours over clean vectors.
+# SQL (DuckDB dialect) stating the results: brute-force cosine neighbours over clean vectors.
 _CLEAN = """(SELECT {id} AS id, CAST(embedding AS DOUBLE[]) AS v FROM {table}
    WHERE embedding IS NOT NULL AND len(embedding) = (SELECT len(embedding) FROM {table}
      WHERE embedding IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)

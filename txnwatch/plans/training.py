@@ -132,7 +132,7 @@ def seeded_split(spark: SparkSession, folder: str, test: float = 0.2, seed: int
     return train_test_split(training_rows(history(spark, folder)), TXN_FIELDS, test, seed)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the tables as views.
+# SQL (DuckDB dialect) stating what the jobs above return, over the tables as views; the tests compare them.
 _USABLE = "Amount IS NOT NULL AND NOT isnan(Amount)"
 _SEVEN = "Timestamp, TransactionID, AccountID, Amount, Merchant, TransactionType, Location"
 
