@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnwatch.schema import TEXT_MESSAGE, TIME_FORMAT, TXN_FIELDS, TYPED_MESSAGE
+from txnwatch.schema import TEXT_MESSAGE, TIME_FORMAT, TYPED_MESSAGE
 
 _TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
 _OBJECT_START = r"^[ \t\r\n]*\{"

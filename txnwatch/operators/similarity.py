@@ -43,7 +43,7 @@ def clean_vectors(df: DataFrame, vector: str, length: int | None) -> DataFrame:
     return df.where(is_clean_vector(v, length)).where(norm(v) > 0)
 
 
-def _top_k_block(k: int, exclude_self: bool, id_type: str):
+def _top_k_block(k: int, exclude_self: bool, text_ids: bool):
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or candidates.empty:
             return pd.DataFrame({"qid": [], "cid": [], "similarity": []})
@@ -54,7 +54,7 @@ def _top_k_block(k: int, exclude_self: bool, id_type: str):
         sims = (q @ c.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1))
         if exclude_self:
             sims = np.where(qid[:, None] == cid[None, :], -np.inf, sims)
-        order_key = cid.astype(str) if id_type == "string" else cid
+        order_key = cid.astype(str) if text_ids else cid
         ranks = np.argsort(order_key, kind="stable")
         pos = np.empty_like(ranks)
         pos[ranks] = np.arange(len(ranks))
@@ -83,19 +83,19 @@ def cosine_top_k(queries: DataFrame, candidates: DataFrame, query_id: str, query
     bq, bc = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows))
     q = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq))).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
     c = c.withColumn("cb", F.pmod(F.xxhash64("cid"), F.lit(bc))).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
-    qid_type = queries.schema[query_id].dataType.simpleString()
-    cid_type = candidates.schema[cand_id].dataType.simpleString()
+    qid_type = queries.schema[query_id].dataType
+    cid_type = candidates.schema[cand_id].dataType
     schema = T.StructType(
         [
-            T.StructField("qid", T._parse_datatype_string(qid_type)),
-            T.StructField("cid", T._parse_datatype_string(cid_type)),
+            T.StructField("qid", qid_type),
+            T.StructField("cid", cid_type),
             T.StructField("similarity", T.DoubleType()),
         ]
     )
     partial = (
         q.groupBy("qb", "cb")
         .cogroup(c.groupBy("qb", "cb"))
-        .applyInPandas(_top_k_block(k, exclude_self, cid_type), schema)
+        .applyInPandas(_top_k_block(k, exclude_self, isinstance(cid_type, T.StringType)), schema)
     )
     w = Window.partitionBy("qid").orderBy(F.desc("similarity"), F.asc("cid"))
     return partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnwatch.functions.parsing import (
     as_text,
@@ -16,8 +17,8 @@ from txnwatch.functions.parsing import (
     text_field,
 )
 from txnwatch.operators.transforms import decode_envelope
-from txnwatch.plans.tables import load, table_path
-from txnwatch.schema import SINGLE_FIELD_MESSAGE, STORE, TXN_FIELDS
+from txnwatch.plans.tables import load
+from txnwatch.schema import SINGLE_FIELD_MESSAGE, TXN_FIELDS
 from txnwatch.sinks.store import FileStore
 from txnwatch.sinks.topic import topic_publish
 from txnwatch.session import work_dir
@@ -97,14 +98,21 @@ def backfill_topic(spark: SparkSession, topic: Topic, store) -> None:
     store.append(raw_messages(topic_scan(spark, topic)))
 
 
-RAW_MESSAGES = "topic string, partition int, offset bigint, timestamp timestamp, key_str string, value_str string"
+RAW_MESSAGES = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("key_str", T.StringType()),
+        T.StructField("value_str", T.StringType()),
+    ]
+)
 
 
 def backfill_topic_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw messages table after one backfill of the whole topic."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    store = FileStore(work_dir(spark, "stores/raw_messages"), _parse_datatype_string(RAW_MESSAGES))
+    store = FileStore(work_dir(spark, "stores/raw_messages"), RAW_MESSAGES)
     backfill_topic(spark, topic_of(folder), store)
     return store.read(spark)
 
@@ -147,5 +155,3 @@ def single_field(messages: DataFrame) -> DataFrame:
     parsed = parse_json(as_text("value"), SINGLE_FIELD_MESSAGE)
     return messages.select(parsed["transaction"].alias("transaction"))
 
-
-__all__ = ["STORE", "table_path"]

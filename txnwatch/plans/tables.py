@@ -12,9 +12,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder, read as Parquet."""
-    return spark.read.parquet(table_path(folder, name))
+def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """One table of the folder, read as Parquet.
+
+    A table stored in fewer splits than the session has cores (a small file with
+    few row groups) is spread round-robin over the default parallelism, so the
+    jobs above it use every core; a table with enough splits is read as it is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def register(spark: SparkSession, folder: str, names=TRANSACTION_TABLES) -> dict[str, DataFrame]:
