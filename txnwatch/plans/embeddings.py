@@ -32,14 +32,16 @@ def kmeans_embeddings(spark: SparkSession, folder: str, k: int = 10, seed: int =
     renumber = {r["raw"]: i for i, r in enumerate(ordered)}
     means = [list(map(float, r["mean"])) for r in ordered]
     mapping = F.create_map(*[v for raw, new in renumber.items() for v in (F.lit(raw), F.lit(new))])
-    out = assigned.withColumn("cluster", F.element_at(mapping, F.col("raw")).cast("int"))
+    assigned.unpersist()
+    data.unpersist()
+    out = model.transform(data).withColumn("cluster", F.element_at(mapping, F.col("raw")).cast("int"))
     return out.select("vec_id", "cluster", centroid_distance("v", "cluster", means).alias("distance"))
 
 
 def nearest_embeddings_top3(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Each clean vector's three most cosine-similar other vectors, over the whole table."""
     emb = load(spark, folder, "embeddings").select("vec_id", "embedding")
-    clean = clean_vectors(emb, "embedding", most_common_length(emb, "embedding")).persist()
+    clean = clean_vectors(emb, "embedding", most_common_length(emb, "embedding"))
     top = cosine_top_k(clean, clean, "vec_id", "embedding", "vec_id", "embedding", k=k, exclude_self=True)
     return top.select(F.col("qid").alias("vec_id"), "rank", F.col("cid").alias("neighbour_id"), "similarity")
 

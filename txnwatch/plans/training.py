@@ -77,7 +77,7 @@ def assign_fixed(df: DataFrame, value: str = "z", centres=FIXED_CENTRES) -> Data
 
 def far_from_cluster_fixed(spark: SparkSession, folder: str, q: float = 0.95) -> DataFrame:
     """Training rows strictly farther from the nearer fixed centre than the exact q-th percentile."""
-    scored = assign_fixed(standardized(spark, folder)).persist()
+    scored = assign_fixed(standardized(spark, folder))
     cutoff = stats.score_percentile(scored, "distance", q)
     return scored.where(F.col("distance") > F.lit(cutoff)).select(*TXN_FIELDS, "z", "cluster", "distance")
 
@@ -96,7 +96,7 @@ def amount_percentile_approx(spark: SparkSession, folder: str, qs=(0.5, 0.95, 0.
 
 def percentile_outliers_amount(spark: SparkSession, folder: str, q: float = 0.95) -> DataFrame:
     """Training rows whose amount is strictly above the exact q-th percentile."""
-    rows = training_rows(history(spark, folder)).persist()
+    rows = training_rows(history(spark, folder))
     cutoff = stats.score_percentile(rows, "Amount", q)
     return rows.where(F.col("Amount") > F.lit(cutoff))
 
@@ -106,6 +106,7 @@ def silhouette_squared_fixed(spark: SparkSession, folder: str) -> DataFrame:
     scored = assign_fixed(standardized(spark, folder)).persist()
     n = scored.count()
     value = stats.silhouette_squared(scored.withColumn("f", F.array("z")), "f", "cluster") if n else None
+    scored.unpersist()
     return spark.createDataFrame([(n, value)], "rows bigint, silhouette double")
 
 
