@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnwatch.functions.vectors import is_clean_vector, norm
+from txnwatch.session import ship_package
 
 
 def most_common_length(df: DataFrame, vector: str) -> int | None:
@@ -77,6 +78,7 @@ def cosine_top_k(queries: DataFrame, candidates: DataFrame, query_id: str, query
     Ties go to the smaller candidate id.  Vectors are compared in double
     precision; callers pass only clean vectors of one length.
     """
+    ship_package(queries.sparkSession)
     q = queries.select(F.col(query_id).alias("qid"), F.col(query_vec).cast("array<double>").alias("qv"))
     c = candidates.select(F.col(cand_id).alias("cid"), F.col(cand_vec).cast("array<double>").alias("cv"))
     nq, nc = q.count(), c.count()

@@ -53,3 +53,34 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per application.
+
+    Jobs that run Python inside tasks (the autoencoder, block cosine search,
+    the sampled silhouette, row callbacks) need ``txnwatch`` on the executors.
+    When it is not installed there, a zip of it is added with ``addPyFile``,
+    exactly as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    folder = tempfile.mkdtemp(prefix="txnwatch-pyfiles-")
+    archive = os.path.join(folder, "txnwatch.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
