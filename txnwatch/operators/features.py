@@ -105,5 +105,10 @@ def train_test_split(df: DataFrame, key: Sequence[str], test: float = 0.2, seed:
     Rows with equal keys land on the same side, and the split does not depend on
     partitioning or row order.  Side sizes are approximate.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), F.lit(1_000_000))
+    parts = []
+    for c in key:
+        dtype = df.schema[c].dataType.typeName()
+        # -0.0 equals 0.0, so it must hash like it: adding 0.0 turns -0.0 into 0.0.
+        parts.append(F.col(c) + F.lit(0.0) if dtype in ("double", "float") else F.col(c))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(1_000_000))
     return df.withColumn(output, F.when(bucket < F.lit(int(round(test * 1_000_000))), "test").otherwise("train"))
