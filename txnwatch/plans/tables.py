@@ -12,12 +12,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def load(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """One table of the folder, read as Parquet.
 
-    A table stored in fewer splits than the session has cores (a small file with
-    few row groups) is spread round-robin over the default parallelism, so the
-    jobs above it use every core; a table with enough splits is read as it is.
+    With ``spread``, a table stored in fewer splits than the session has cores
+    (a small file with few row groups) is spread round-robin over the default
+    parallelism, for iterative jobs that pass over it many times; single-pass
+    jobs read it as it is and skip the shuffle.
     """
     df = spark.read.parquet(table_path(folder, name))
     cores = spark.sparkContext.defaultParallelism
