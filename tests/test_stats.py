@@ -95,3 +95,24 @@ def test_sampled_silhouette_estimate_is_close_and_repeatable(spark):
     b = stats.silhouette_euclidean_sampled(df, "embedding", "label", "vec_id", sample_size=400, seed=7)
     assert a == b
     assert a[1] == pytest.approx(_brute_silhouette(pts, labels, squared=False), abs=0.02)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_percentiles_stay_within_the_rank_error(spark, data_root, scale):
+    import duckdb
+
+    from txnwatch.plans import training
+
+    folder = f"{data_root}/{scale}"
+    amounts = np.array([r[0] for r in duckdb.connect().execute(
+        f"SELECT Amount FROM '{folder}/txn_history.parquet' WHERE Amount IS NOT NULL AND NOT isnan(Amount)").fetchall()])
+    n = len(amounts)
+    rows = training.amount_percentile_approx(spark, folder).collect()
+    assert [r.q for r in rows] == [0.5, 0.95, 0.99]
+    assert [r.value for r in rows] == sorted(r.value for r in rows)
+    for r in rows:
+        below = int((amounts < r.value).sum())
+        equal = int((amounts == r.value).sum())
+        assert equal > 0
+        nearest = min(max(r.q * n, below + 1), below + equal)
+        assert abs(nearest - r.q * n) <= 0.001 * n
