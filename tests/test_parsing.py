@@ -153,3 +153,40 @@ def test_encode_json_keeps_nulls(spark):
     df = spark.createDataFrame([("a", None, float("nan"))], "Merchant string, Location string, Amount double")
     value = message_values(df, ["Merchant", "Location", "Amount"]).select(F.col("value").cast("string")).first()[0]
     assert json.loads(value) == {"Merchant": "a", "Location": None, "Amount": None}
+
+
+def _python_status(raw):
+    """Brute-force scoring status with Python's JSON parser (NaN accepted, as a number)."""
+    try:
+        obj = json.loads(bytes(raw).decode("utf-8"))
+    except (UnicodeDecodeError, ValueError, TypeError):
+        return "unparsed"
+    if not isinstance(obj, dict):
+        return "unparsed"
+    amount = obj.get("Amount")
+    if isinstance(amount, bool) or amount is None:
+        return "no_amount"
+    if isinstance(amount, str):
+        if amount != amount.strip():
+            return "no_amount"
+        amount = amount.replace(",", "")
+    elif not isinstance(amount, (int, float)):
+        return "no_amount"
+    try:
+        value = Decimal(str(amount))
+    except Exception:
+        return "no_amount"
+    if not value.is_finite() or abs(value.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")) >= Decimal(10) ** 16:
+        return "no_amount"
+    return "ok"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scoring_status_matches_python_json(spark, data_root, scale):
+    from txnwatch.streaming.jobs import with_status
+
+    folder = f"{data_root}/{scale}"
+    raw = duckdb.connect().execute(f"SELECT value FROM '{folder}/txn_topic.parquet'").fetchall()
+    expected = Counter(_python_status(r[0]) for r in raw)
+    got = Counter(r["status"] for r in with_status(topic_scan(spark, topic_of(folder))).collect())
+    assert got == expected
