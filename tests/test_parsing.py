@@ -190,3 +190,19 @@ def test_scoring_status_matches_python_json(spark, data_root, scale):
     expected = Counter(_python_status(r[0]) for r in raw)
     got = Counter(r["status"] for r in with_status(topic_scan(spark, topic_of(folder))).collect())
     assert got == expected
+
+
+def test_typed_amounts_match_python_decimal(spark, sf001):
+    from txnwatch.plans.messages import parse_messages_typed
+
+    raw = duckdb.connect().execute(
+        f"SELECT partition, \"offset\", value FROM '{sf001}/txn_topic.parquet'").fetchall()
+    expected = {}
+    for part, off, value in raw:
+        if _python_status(value) == "ok":
+            amount = json.loads(bytes(value).decode("utf-8"))["Amount"]
+            text = amount.replace(",", "") if isinstance(amount, str) else str(amount)
+            expected[(part, off)] = Decimal(text).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    got = {(r.partition, r.offset): r.Amount for r in parse_messages_typed(spark, sf001).collect()
+           if r.Amount is not None}
+    assert got == expected
