@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.llm import fingerprints, near_dedup, neighbour_quality, packing, quality_rules, secret_scan, source_mix, warc
+from txnwatch.llm import (
+    fingerprints, near_dedup, neighbour_quality, packing, quality_rules, recurrent_lm, secret_scan, source_mix, warc)
 from txnwatch.plans.tables import load
 
 # Sources take these weights in turn, in code point order.
@@ -34,6 +35,11 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model that has not seen a seventh of them."""
+    return recurrent_lm.score(load(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Count and locate the secrets in every document."""
     return secret_scan.scan(load(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
