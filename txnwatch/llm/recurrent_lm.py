@@ -128,19 +128,20 @@ def lanes_of(texts: list[np.ndarray]):
         held.append(i)
         heapq.heapreplace(lanes, (size + len(texts[i]), lane, held))
     lanes.sort(key=lambda lane: -lane[0])
-    sizes = np.array([size for size, _, _ in lanes])
-    laid = [np.concatenate([texts[i] for i in held]) if held else np.zeros(0, np.int32) for _, _, held in lanes]
-    owner = [np.repeat(np.array(held, dtype=np.int64), [len(texts[i]) for i in held]) for _, _, held in lanes]
+    sizes = np.array([size for size, _, _ in lanes], dtype=np.int64)
+    texts_in_order = [i for _, _, held in lanes for i in held]
+    # One end token in front, so that every token has one before it.
+    laid = np.concatenate([np.zeros(1, np.int32), *(texts[i] for i in texts_in_order)])
+    owner = np.repeat(np.array([-1, *texts_in_order]), [1, *(len(texts[i]) for i in texts_in_order)])
+    begins = np.cumsum(sizes) - sizes + 1
     for at in range(0, int(sizes.max(initial=0)), STEPS):
         active = int((sizes > at).sum())
-        targets, owners = np.zeros((STEPS + 1, active), np.int32), np.full((STEPS + 1, active), -1)
-        for lane in range(active):
-            start = max(at - 1, 0)
-            part = slice(start, at + STEPS)
-            rows = slice(1 - (at - start), 1 - (at - start) + len(laid[lane][part]))
-            targets[rows, lane], owners[rows, lane] = laid[lane][part], owner[lane][part]
-        fresh = owners[1:] != owners[:-1]
-        yield active, np.where(fresh, 0, targets[:-1]), fresh, targets[1:], owners[1:] >= 0, owners[1:]
+        steps = at + np.arange(STEPS)[:, None]
+        real = steps < sizes[:active]
+        places = np.where(real, begins[:active] + steps, 0)
+        owners = owner[places]
+        fresh = owners != owner[places - real]
+        yield active, np.where(fresh, 0, laid[places - real]), fresh, laid[places], real, owners
 
 
 def learn(w: Weights, texts: list[np.ndarray], moments: tuple[Weights, Weights], step: int) -> int:
