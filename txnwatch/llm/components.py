@@ -22,7 +22,8 @@ def components(links: DataFrame) -> DataFrame:
     longest path, and no component is ever gathered in one place.
     """
     edges = written(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
-    state = None
+    sign = lambda: edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+    state = sign()
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _stars(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -30,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = written(
             small.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(small.select("u", F.col("m").alias("v"))).where("u != v").distinct(), "edges")
-        new = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        new = sign()
         if new == state:
             return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("class_id")).union(
                 edges.select("v", "v").distinct())
