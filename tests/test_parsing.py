@@ -206,3 +206,18 @@ def test_typed_amounts_match_python_decimal(spark, sf001):
     got = {(r.partition, r.offset): r.Amount for r in parse_messages_typed(spark, sf001).collect()
            if r.Amount is not None}
     assert got == expected
+
+
+# Corrupted on purpose: each closes the object early, goes on after it, or holds two.
+TRAILING = ['{"Amount":1}}', '{"Amount":1}} junk', '{"Amount":1},"x":2', '{"Amount":1},{"Amount":2}', '{"Amount":1}]', '{"Amount":1}]}']
+
+
+def test_text_after_an_object_gives_null_fields(spark):
+    rows = spark.createDataFrame([(t,) for t in [*TRAILING, '{"Amount":1} ']], "s string")
+    parsed = [r[0] for r in rows.select(parse_transaction("s")["Amount"].cast("double")).collect()]
+    assert parsed == [None] * len(TRAILING) + [1.0]
+
+
+def test_a_line_end_after_a_time_makes_it_unreadable(spark):
+    rows = spark.createDataFrame([("01-02-2024 10:00\n",), ("01-02-2024 10:00",)], "s string")
+    assert [r[0] is None for r in rows.select(parse_timestamp("s")).collect()] == [True, False]

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from txnwatch.schema import TEXT_MESSAGE, TIME_FORMAT, TYPED_MESSAGE
 
-_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
+_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})\z"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
@@ -31,20 +31,24 @@ def is_json_document(text: Column | str, strict: bool = False) -> Column:
     """True when the text is exactly one JSON value.
 
     The text is wrapped as the value of a one-field object and parsed with a
-    corrupt-record column, so empty, truncated or trailing text is caught.
+    corrupt-record column, so empty, truncated or trailing text is caught.  Text
+    that closes the object itself, or adds a field to it, does not pass as the
+    only element of an array, which is checked as well.
     Single quotes are never accepted.  With ``strict`` the JSON standard is
     applied to numbers too, so a bare ``NaN`` makes the text invalid.
     """
     text = _col(text)
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
     options = {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": "_corrupt_record",
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false" if strict else "true",
     }
-    parsed = F.from_json(wrapped, "v string, _corrupt_record string", options)
-    return F.coalesce(text.isNotNull() & parsed["_corrupt_record"].isNull(), F.lit(False))
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", options)
+    element = F.from_json(
+        F.concat(F.lit('{"v":['), text, F.lit("]}")), "v array<string>, _corrupt_record string", options)
+    whole = field["_corrupt_record"].isNull() & element["_corrupt_record"].isNull() & (F.size(element["v"]) == 1)
+    return F.coalesce(text.isNotNull() & whole, F.lit(False))
 
 
 def is_json_object(text: Column | str, strict: bool = False) -> Column:

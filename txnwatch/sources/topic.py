@@ -96,8 +96,6 @@ def topic_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(topic.path).select(*ENVELOPE.fieldNames())
-    if topic.min_partitions:
-        stream = stream.repartition(topic.min_partitions)
     if starting == "earliest":
         return stream
     if starting != "latest":
