@@ -36,7 +36,7 @@ def passages(text: str) -> np.ndarray:
     digests = []
     for passage in _PASSAGE.findall(text):
         n = seen[passage] = seen.get(passage, 0) + 1
-        digests.append(xxhash.xxh3_64_intdigest(passage, n))
+        digests.append(xxhash.xxh3_64_intdigest(f"{n} {passage}"))
     return np.array(digests, dtype=np.uint64)
 
 
