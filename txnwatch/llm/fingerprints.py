@@ -83,14 +83,27 @@ def difference(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
 
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
+class Sketched:
+    """A text's passage digests, with each size of table built once."""
+
+    def __init__(self, text: str):
+        self.digests, self.tables = passages(text), {}
+
+    def table(self, cells: int = CELLS) -> np.ndarray:
+        if cells not in self.tables:
+            self.tables[cells] = sketch(self.digests, cells)
+        return self.tables[cells]
+
+
+def likeness(one: Sketched, other: Sketched) -> float:
     """The share of passages, by digest, that two texts have in common; 1 for two texts without any."""
-    if not len(one) or not len(other):
-        return float(len(one) == len(other))
+    n = len(one.digests)
+    if not n or not len(other.digests):
+        return float(n == len(other.digests))
     cells = CELLS
-    while (differing := difference(sketch(one, cells), sketch(other, cells))) is None:
+    while (differing := difference(one.table(cells), other.table(cells))) is None:
         cells *= GROWTH
-    common = len(one) - len(differing[0])
+    common = n - len(differing[0])
     return common / (common + len(differing[0]) + len(differing[1]))
 
 
@@ -113,12 +126,12 @@ COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string
             "near_edited double, near_next double")
 
 
-def _compared(doc_id: int | None, text: str, following: str, own: np.ndarray, next_own: np.ndarray) -> dict:
+def _compared(doc_id: int | None, text: str, following: str, own: Sketched, next_own: Sketched) -> dict:
     version = edited(text, following)
-    changed = passages(version)
+    changed = Sketched(version)
     return {
         "doc_id": doc_id, "n_chars": len(text), "edited_sha256": hashlib.sha256(version.encode()).hexdigest(),
-        "fingerprint": encoded(sketch(own)), "edited_fingerprint": encoded(sketch(changed)),
+        "fingerprint": encoded(own.table()), "edited_fingerprint": encoded(changed.table()),
         "near_edited": likeness(own, changed), "near_next": likeness(own, next_own)}
 
 
@@ -129,7 +142,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py() or ""
-            own = passages(text)
+            own = Sketched(text)
             if last:
                 rows.append(_compared(*last[:2], text, last[2], own) | {"first_text": first_text})
             first_text = text if last is None else None
@@ -144,7 +157,7 @@ def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     schema = pa.schema(list(_OUT)[:7])
     for batch in batches:
         yield pa.RecordBatch.from_pylist(
-            [_compared(r["doc_id"], r["text"], r["following"], passages(r["text"]), passages(r["following"]))
+            [_compared(r["doc_id"], r["text"], r["following"], Sketched(r["text"]), Sketched(r["following"]))
              for r in batch.to_pylist()], schema=schema)
 
 
