@@ -87,6 +87,13 @@ def flags_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     return stored.groupBy(hour_of_day("Timestamp").alias("hour")).agg(F.count("*").alias("flagged_rows"))
 
 
+def flagged_by_account_and_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows and their exact total amount per account and hour of day."""
+    return _result_table(spark, folder).groupBy(
+        dashboard_key("AccountID").alias("account"), hour_of_day("Timestamp").alias("hour")
+    ).agg(F.count("*").alias("flagged_rows"), F.sum("Amount").cast("decimal(28,2)").alias("total"))
+
+
 def _usable_amount() -> F.Column:
     a = F.col("Amount")
     return F.when(a.isNotNull() & ~F.isnan(a), a)
@@ -197,6 +204,12 @@ LIMIT 10
 
 STORED_ROWS_PER_HOUR_SQL = f"SELECT {_HOUR} AS hour, count(*) AS flagged_rows FROM flagged_store GROUP BY 1"
 
+STORED_ROWS_PER_ACCOUNT_AND_HOUR_SQL = f"""
+SELECT {_KEY.format(c='AccountID')} AS account, {_HOUR} AS hour, count(*) AS flagged_rows,
+       CAST(sum(Amount) AS DECIMAL(28,2)) AS total
+FROM flagged_store GROUP BY 1, 2
+"""
+
 HOURLY_ACTIVITY_SQL = f"""
 SELECT {_HOUR} AS hour, count(*) AS txn_count, sum({_AMT}) AS amount_total, count(DISTINCT AccountID) AS accounts
 FROM txn_history GROUP BY 1
