@@ -57,7 +57,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
             F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MARGINS]), "quantile-sketches")
 
     def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(
+        # Grouping by a constant gives no row, instead of an unreadable sketch, for an empty table.
+        return sketches.groupBy(*(keys or [F.lit("all")])).agg(
             F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MARGINS])
 
     def limits(groups: DataFrame, *keys: str, suffix: str = "") -> DataFrame:
