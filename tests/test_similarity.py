@@ -22,3 +22,11 @@ def test_top_k_equals_brute_force_across_blocks(spark):
         order = sorted((j for j in range(60) if j != i), key=lambda j: (-sims[i, j], j))[:3]
         expected |= {(i, r + 1, j) for r, j in enumerate(order)}
     assert {(r.qid, r.rank, r.cid) for r in got} == expected
+
+
+def test_equal_vectors_rank_by_id_across_blocks(spark):
+    vecs = np.random.default_rng(2).normal(size=(40, 64))
+    copies = np.concatenate([vecs, vecs[:20], vecs[:20], vecs[:20]])
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(copies)], "id long, v array<double>")
+    got = cosine_top_k(df.where("id < 20"), df, "id", "v", "id", "v", k=3, block_rows=17).collect()
+    assert {(r.qid, r.rank, r.cid) for r in got} == {(i, n + 1, c) for i in range(20) for n, c in enumerate((i, i + 40, i + 60))}

@@ -25,6 +25,10 @@ from txnwatch.functions.vectors import is_clean_vector, norm
 from txnwatch.session import ship_package
 
 
+# More than a matrix product can be off by.
+ROUNDING = 1e-9
+
+
 def most_common_length(df: DataFrame, vector: str) -> int | None:
     row = (
         df.where(F.col(vector).isNotNull())
@@ -52,21 +56,24 @@ def _top_k_block(k: int, exclude_self: bool, text_ids: bool):
         c = np.vstack(candidates["cv"].to_numpy()).astype(np.float64)
         qid = queries["qid"].to_numpy()
         cid = candidates["cid"].to_numpy()
-        sims = (q @ c.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1))
+        q_norm, c_norm = np.linalg.norm(q, axis=1), np.linalg.norm(c, axis=1)
+        sims = (q @ c.T) / np.outer(q_norm, c_norm)
         if exclude_self:
             sims = np.where(qid[:, None] == cid[None, :], -np.inf, sims)
         order_key = cid.astype(str) if text_ids else cid
         ranks = np.argsort(order_key, kind="stable")
         pos = np.empty_like(ranks)
         pos[ranks] = np.arange(len(ranks))
-        # Sort each row by similarity descending, then candidate id ascending.
-        order = np.lexsort((np.broadcast_to(pos, sims.shape), -sims), axis=-1)[:, :k]
-        rows_q = np.repeat(np.arange(len(qid)), order.shape[1])
-        flat = order.reshape(-1)
-        keep = np.isfinite(sims[rows_q, flat])
-        return pd.DataFrame(
-            {"qid": qid[rows_q][keep], "cid": cid[flat][keep], "similarity": sims[rows_q, flat][keep]}
-        )
+        last = np.partition(sims, -k, axis=1)[:, -k] if len(cid) > k else np.full(len(qid), -np.inf)
+        found = []
+        for i in range(len(qid)):
+            # A matrix product may give equal vectors different last bits; sums in one order do not.
+            near = np.flatnonzero(np.isfinite(sims[i]) & (sims[i] >= last[i] - ROUNDING))
+            exact = (c[near] * q[i]).sum(axis=1) / (c_norm[near] * q_norm[i])
+            best = np.lexsort((pos[near], -exact))[:k]
+            found.append((np.full(len(best), i), near[best], exact[best]))
+        rows_q, rows_c, similarity = map(np.concatenate, zip(*found))
+        return pd.DataFrame({"qid": qid[rows_q], "cid": cid[rows_c], "similarity": similarity})
 
     return run
 
