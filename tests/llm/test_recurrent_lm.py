@@ -50,19 +50,49 @@ def test_odd_texts(documents):
     assert lm.score(documents(["a"]).limit(0), F.lit(False)).count() == 0
 
 
+N_WORDS = lm.BANDS[0] + 300
+
+
 def random_weights(rng):
-    return {name: rng.normal(0, 0.5, shape).astype(np.float64) for name, shape in lm._SHAPES.items()}
+    return {name: rng.normal(0, 0.5, shape).astype(np.float64) for name, shape in lm.shapes(N_WORDS).items()}
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    for n_words in (0, 3, lm.FREQUENT, lm.FREQUENT + 1, N_WORDS):
+        rng = np.random.default_rng(2)
+        w = {name: rng.normal(0, 0.5, shape) for name, shape in lm.shapes(n_words).items()}
+        w["word_bias"].ravel()[n_words:] = w["class_bias"][-(-n_words // lm.CLASS_WORDS):lm.CLASSES] = -50
+        used = lm.CLASSES + np.searchsorted([lm.FREQUENT, *lm.BANDS], n_words)
+        w["class_bias"][used:-1] = -50
+        every = np.arange(n_words + 1)[None]
+        inputs, flags = np.full_like(every, n_words), np.ones(every.shape, bool)
+        logs = lm.window(w, np.zeros((n_words + 1, lm.HIDDEN), np.float32), inputs, flags, every, flags)[0]
+        assert np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_context_decides_between_equally_frequent_rare_words():
+    pairs = np.arange(lm.FREQUENT, lm.FREQUENT + 400).reshape(-1, 2)
+    words = lm.Vocabulary([(lm.END, 9_000), *((b"%d" % i, 9_000 if i < lm.FREQUENT else 20) for i in range(1, pairs.max() + 1))], 3 * 10**6, 700)
+    w, texts = words.start(), [np.append(pair, 0).astype(np.int32) for pair in pairs]
+    moments, step = tuple({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2)), 0
+    for _ in range(300):
+        step = lm.learn(w, texts, moments, step)
+    swapped = [np.array([a, b, 0], np.int32) for a, b in zip(pairs[:, 0], np.roll(pairs[:, 1], 1))]
+    assert np.mean(lm.log_likelihoods(w, texts) > lm.log_likelihoods(w, swapped) + 1) > 0.95
 
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     w, shape = random_weights(rng), (5, 3)
     state = rng.normal(size=(3, lm.HIDDEN))
-    inputs, targets = (rng.integers(0, lm.LEARNED + 6, shape) for _ in range(2))
+    inputs, targets = (rng.integers(0, N_WORDS + 1, shape) for _ in range(2))
     fresh, real = rng.random(shape) < 0.2, rng.random(shape) < 0.8
     loss = lambda: -lm.window(w, state, inputs, fresh, targets, real)[0][real].sum() / real.sum()
     grads = lm.window(w, state, inputs, fresh, targets, real, learn=True)[2]
-    for name, grad in grads.items():
+    assert set(grads) == set(w)
+    for name, (rows, values) in grads.items():
+        grad = np.zeros_like(w[name])
+        grad[rows] = values
         at = np.unravel_index(np.argmax(np.abs(grad)), grad.shape)
         old = w[name][at]
         w[name][at] = old + 1e-2
@@ -76,7 +106,7 @@ def test_gradients_match_differences():
 def test_state_is_carried_through_whole_texts():
     rng = np.random.default_rng(1)
     w = {k: v.astype(np.float32) for k, v in random_weights(rng).items()}
-    texts = [rng.integers(0, lm.LEARNED + 6, n).astype(np.int32) for n in (1, 700, 31, 32, 33, 90)] * 120
+    texts = [rng.integers(0, N_WORDS + 1, n).astype(np.int32) for n in (1, 700, 31, 32, 33, 90)] * 120
     together = lm.log_likelihoods(w, texts)
     for i in range(6):
         alone = lm.log_likelihoods(w, [texts[i]])[0]

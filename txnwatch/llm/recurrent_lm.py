@@ -1,13 +1,16 @@
 """A gated recurrent language model with class-factored output, trained and applied in numpy.
 
-Words are split into classes: the most frequent ones share classes with a
-learned softmax inside, and the others fall into bands by frequency, inside of
-which their counts decide.  The recurrent state predicts the next class.
-Counts cover the whole training corpus; only a table of bounded size goes to
-the executors, and rarer words meet their counts in a join.
+Every word of a large table has a learned embedding and a learned place in the
+output.  Words are split into classes: the most frequent ones share classes with
+a softmax inside, and the others fall into bands by frequency, which are halved
+again and again down to single words.  The recurrent state predicts the class
+and then the word in it, at each halving one side.  Counts cover the whole
+training corpus; only a table of bounded size goes to the executors.  Rarer
+words are one class, inside of which the counts decide, met in a join.
 
 Training passes over every training document.  Each partition trains from the
-same start, and the weights are averaged by tokens on the cluster.
+same start, and the weights are averaged by tokens on the cluster, each row over
+the partitions that changed it.
 """
 
 from __future__ import annotations
@@ -26,20 +29,60 @@ from txnwatch.llm.text import map_batches, shared, written
 
 HIDDEN = 16
 CLASSES, CLASS_WORDS = 16, 16
-LEARNED = CLASSES * CLASS_WORDS
-# Ranks at which frequency bands end; the last band holds everything rarer.
+FREQUENT = CLASSES * CLASS_WORDS
+# Ranks at which frequency bands end; the last end also bounds the table.
 BANDS = (1_024, 4_096, 16_384, 65_536, 262_144)
 # Distinct words that a task counts before it passes its counts on.
 COUNTED = 300_000
 LANES, STEPS = 512, 32
 ROUNDS = 2
+# Rows of weights that are averaged together.
+BLOCK = 4_096
 RATE = 0.01
 END = b""
-_SHAPES = {
-    "inputs": (LEARNED + len(BANDS) + 1, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN),
-    "classes": (HIDDEN, CLASSES + len(BANDS) + 1), "class_bias": (CLASSES + len(BANDS) + 1,),
-    "words": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+# Numbers in a word's embedding, and in a fork's weights with its bias.
+WIDTH = HIDDEN + 1
 Weights = dict[str, np.ndarray]
+# Rows of a weight matrix and their gradients.
+Gradients = dict[str, tuple[slice | np.ndarray, np.ndarray]]
+
+
+def shapes(n_words: int) -> dict[str, tuple[int, ...]]:
+    """The weights for a table of so many words; one more embedding stands for all others."""
+    classes = CLASSES + len(BANDS) + 1
+    return {
+        "inputs": (n_words + 1, WIDTH), "forks": (max(n_words - FREQUENT, 0), WIDTH), "gates": (WIDTH, 3 * HIDDEN),
+        "gate_bias": (3 * HIDDEN,), "state": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, classes), "class_bias": (classes,),
+        "words": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+
+
+def classes_of(words: np.ndarray, n_words: int) -> np.ndarray:
+    """The class of each word number: a few frequent words, a band, or all words outside the table."""
+    band = np.where(words < n_words, np.searchsorted(BANDS, words, side="right"), len(BANDS))
+    return np.where((words < FREQUENT) & (words < n_words), words // CLASS_WORDS, CLASSES + band)
+
+
+def forks_of(words: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The forks on the way from a band to each of its words: place in ``words``, fork, and side taken.
+
+    A band of n words is a binary heap: forks 1 to n - 1, then the words.
+    """
+    ends = np.minimum([FREQUENT, *BANDS], n_words)
+    band = np.searchsorted(BANDS, words, side="right")
+    start, size = ends[band], (ends[1:] - ends[:-1])[band]
+    node = size + words - start
+    depth = np.frexp(node.astype(np.float64))[1] - 1
+    place = np.repeat(np.arange(len(words)), depth)
+    up = np.arange(len(place)) - np.repeat(np.cumsum(depth) - depth, depth)
+    below = node[place] >> up
+    return place, (start - FREQUENT)[place] + (below >> 1), (below & 1).astype(np.float32)
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of each one's values."""
+    order = np.argsort(rows)
+    used, first = np.unique(rows[order], return_index=True)
+    return used, np.add.reduceat(values[order], first) if len(used) else values
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -57,10 +100,12 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 def window(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray, targets: np.ndarray,
-           real: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray, Weights]:
+           real: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray, Gradients]:
     """Run (steps, lanes) tokens on from a state: log-probabilities, the next state, and gradients when learning."""
-    n, lanes = inputs.shape
-    gates, keep = w["inputs"][inputs], (~fresh)[..., None].astype(np.float32)
+    (n, lanes), n_words = inputs.shape, len(w["inputs"]) - 1
+    embedded = w["inputs"][inputs.ravel()]
+    gates = (embedded @ w["gates"] + w["gate_bias"]).reshape(n, lanes, -1)
+    keep = (~fresh)[..., None].astype(np.float32)
     before, after, z, r, new = (np.empty((n, lanes, HIDDEN), np.float32) for _ in range(5))
     for t in range(n):
         before[t] = state * keep[t]
@@ -69,18 +114,19 @@ def window(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray,
         new[t] = np.tanh(gates[t, :, 2 * HIDDEN:] + (r[t] * before[t]) @ w["state"][:, 2 * HIDDEN:])
         after[t] = state = new[t] + z[t] * (before[t] - new[t])
     flat, wanted, valid = after.reshape(-1, HIDDEN), targets.ravel(), real.ravel()
-    of_class = np.where(wanted < LEARNED, wanted // CLASS_WORDS, wanted - LEARNED + CLASSES)
+    of_class = classes_of(wanted, n_words)
     by_class = _log_softmax(flat @ w["classes"] + w["class_bias"])
     rows = np.arange(len(flat))
     logs = by_class[rows, of_class]
-    grads: Weights = {}
+    grads: Gradients = {}
     if learn:
         scale = 1 / max(valid.sum(), 1)
         d = np.exp(by_class)
         d[rows, of_class] -= 1
         d *= (valid * scale)[:, None].astype(np.float32)
-        grads = {"classes": flat.T @ d, "class_bias": d.sum(axis=0),
-                 "words": np.zeros_like(w["words"]), "word_bias": np.zeros_like(w["word_bias"])}
+        full = slice(None)
+        grads = {"classes": (full, flat.T @ d), "class_bias": (full, d.sum(axis=0)),
+                 "words": (full, np.zeros_like(w["words"])), "word_bias": (full, np.zeros_like(w["word_bias"]))}
         d_after = d @ w["classes"].T
     order = np.argsort(np.where(valid, of_class, len(w["class_bias"])), kind="stable")
     ends = np.cumsum(np.bincount(of_class[valid], minlength=CLASSES)[:CLASSES])
@@ -93,9 +139,21 @@ def window(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray,
             d = np.exp(inside)
             d[np.arange(len(at)), word] -= 1
             d *= np.float32(scale)
-            grads["words"][c], grads["word_bias"][c] = flat[at].T @ d, d.sum(axis=0)
+            grads["words"][1][c], grads["word_bias"][1][c] = flat[at].T @ d, d.sum(axis=0)
             d_after[at] += d @ w["words"][c].T
+    banded = np.flatnonzero(valid & (of_class >= CLASSES) & (wanted < n_words))
+    place, fork, side = forks_of(wanted[banded], n_words)
+    at, weights = banded[place], w["forks"][fork]
+    states = flat[at]
+    lean = np.einsum("ij,ij->i", states, weights[:, :HIDDEN]) + weights[:, HIDDEN]
+    away = np.where(side > 0, -lean, lean)
+    logs -= np.bincount(at, np.maximum(away, 0) + np.log1p(np.exp(-np.abs(away))), len(logs)).astype(logs.dtype)
     if learn:
+        d = ((_sigmoid(lean) - side) * np.float32(scale))[:, None]
+        grads["forks"] = _summed(fork, np.hstack([states * d, d]))
+        rows, first = np.unique(at, return_index=True)
+        if len(rows):
+            d_after[rows] += np.add.reduceat(weights[:, :HIDDEN] * d, first)
         d_after = d_after.reshape(after.shape)
         d_gates, later = np.empty_like(gates), np.zeros((lanes, HIDDEN), np.float32)
         for t in reversed(range(n)):
@@ -107,12 +165,10 @@ def window(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray,
             d_gates[t, :, 2 * HIDDEN:] = d_new
             later = (d * z[t] + d_reset * r[t] + d_gates[t, :, :2 * HIDDEN] @ w["state"][:, :2 * HIDDEN].T) * keep[t]
         d_flat, b_flat = d_gates.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
-        grads["state"] = np.hstack([
+        grads["state"] = full, np.hstack([
             b_flat.T @ d_flat[:, :2 * HIDDEN], (r.reshape(b_flat.shape) * b_flat).T @ d_flat[:, 2 * HIDDEN:]])
-        by_input = np.argsort(inputs.ravel(), kind="stable")
-        used, first = np.unique(inputs.ravel()[by_input], return_index=True)
-        grads["inputs"] = np.zeros_like(w["inputs"])
-        grads["inputs"][used] = np.add.reduceat(d_flat[by_input], first)
+        grads["gates"], grads["gate_bias"] = (full, embedded.T @ d_flat), (full, d_flat.sum(axis=0))
+        grads["inputs"] = _summed(inputs.ravel(), d_flat @ w["gates"].T)
     return logs.reshape(n, lanes), state, grads
 
 
@@ -145,21 +201,24 @@ def lanes_of(texts: list[np.ndarray]):
 
 
 def learn(w: Weights, texts: list[np.ndarray], moments: tuple[Weights, Weights], step: int) -> int:
-    """One pass of truncated backpropagation with Adam, changing the weights in place."""
+    """One pass of truncated backpropagation with Adam, changing the weights in place.
+
+    Embeddings and forks change only when a window has them.
+    """
     state = np.zeros((LANES, HIDDEN), np.float32)
     for active, inputs, fresh, targets, real, _ in lanes_of(texts):
         _, state, grads = window(w, state[:active], inputs, fresh, targets, real, learn=True)
         step += 1
-        for name, grad in grads.items():
-            mean, square = moments[0][name], moments[1][name]
-            mean += 0.1 * (grad - mean)
-            square += 0.01 * (grad**2 - square)
-            w[name] -= (RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        for name, (rows, grad) in grads.items():
+            mean, square = (of[name][rows] for of in moments)
+            mean = moments[0][name][rows] = mean + np.float32(0.1) * (grad - mean)
+            square = moments[1][name][rows] = square + np.float32(0.01) * (grad**2 - square)
+            w[name][rows] -= (RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     return step
 
 
 def log_likelihoods(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
-    """Each whole text's natural log-probability of its classes and learned words."""
+    """Each whole text's natural log-probability, where words outside the table count as one."""
     total, state = np.zeros(len(texts)), np.zeros((LANES, HIDDEN), np.float32)
     for active, inputs, fresh, targets, real, owners in lanes_of(texts):
         logs, state, _ = window(w, state[:active], inputs, fresh, targets, real)
@@ -186,36 +245,47 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The most frequent words' ids and counts, and each band's total; END always has id 0."""
+    """The most frequent words' numbers and counts; END always has number 0."""
 
     def __init__(self, frequent: list[tuple[bytes, int]], n_tokens: int, n_words: int):
         frequent = sorted(frequent, key=lambda f: (f[0] != END, -f[1], f[0]))
         self.rank = {word: i for i, (word, _) in enumerate(frequent)}
         self.counts = np.array([n for _, n in frequent], dtype=np.float64)
         self.n_tokens, self.n_words = n_tokens, n_words
-        ranks = np.arange(len(frequent))
-        band = LEARNED + np.searchsorted(BANDS, ranks, side="right")
-        # The last id stands for all words outside the table.
-        self.ids = np.append(np.where(ranks < LEARNED, ranks, band), LEARNED + len(BANDS)).astype(np.int32)
-        smoothed = self.counts + 1
-        totals = np.bincount(self.ids[:-1], weights=smoothed, minlength=LEARNED + len(BANDS) + 1)
         # Rare words, and one more for all that never occurred.
         self.rare_total = n_tokens - self.counts.sum() + n_words - len(frequent) + 1
-        self.inside = np.append(np.where(ranks < LEARNED, 0.0, np.log10(smoothed / totals[self.ids[:-1]])), 0.0)
-        self.base = np.append(np.log10(smoothed / (n_tokens + n_words + 1)), 0.0)
-        self.totals = np.append(totals[:-1], self.rare_total)
+        self.base = np.append(np.log10((self.counts + 1) / (n_tokens + n_words + 1)), 0.0)
 
     def ranks(self, words: list[bytes]) -> np.ndarray:
         """Each word's row in the tables, -1 outside of them."""
         return np.fromiter(map(self.rank.get, words, (-1 for _ in words)), np.int64, len(words))
 
+    def numbers(self, ranks: np.ndarray) -> np.ndarray:
+        """The model's word numbers; the last one stands for all words outside the table."""
+        return np.where(ranks < 0, len(self.counts), ranks).astype(np.int32)
+
     def start(self) -> Weights:
         """Small random weights, and biases that give every class and word its frequency."""
-        rng = np.random.default_rng(3)
-        w = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
-        words = np.log(self.totals[:LEARNED] + 1).reshape(CLASSES, CLASS_WORDS)
-        classes = np.append(np.log(np.exp(words).sum(axis=1)), np.log(self.totals[LEARNED:] + 1))
-        return w | {"word_bias": words.astype(np.float32), "class_bias": classes.astype(np.float32)}
+        rng, n = np.random.default_rng(3), len(self.counts)
+        w = {name: rng.normal(0, 0.3 if name in ("inputs", "gates") else 0.1, shape).astype(np.float32)
+             for name, shape in shapes(n).items()}
+        smoothed = self.counts + 1
+        totals = np.bincount(classes_of(np.arange(n), n), smoothed, len(w["class_bias"]))
+        totals[-1] = self.rare_total
+        words = np.ones(FREQUENT)
+        words[:n] = smoothed[:FREQUENT]
+        place, fork, side = forks_of(np.arange(FREQUENT, n), n)
+        sides = [np.bincount(fork, smoothed[FREQUENT + place] * (side == s), len(w["forks"])) for s in (0, 1)]
+        w["forks"][:] = 0
+        w["forks"][:, HIDDEN] = np.log(np.maximum(sides[1], 1) / np.maximum(sides[0], 1))
+        return w | {"gate_bias": np.zeros_like(w["gate_bias"]), "class_bias": np.log(totals + 1).astype(np.float32),
+                    "word_bias": np.log(words).reshape(CLASSES, CLASS_WORDS).astype(np.float32)}
+
+
+def _rows(w: Weights) -> np.ndarray:
+    """All weights in rows of one width, embeddings and forks with a row each."""
+    flat = np.concatenate([value.ravel() for value in w.values()])
+    return np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH)
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
@@ -233,30 +303,57 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary([(bytes(r["word"]), r["n"]) for r in frequent], *totals)
 
 
+def _packed(block: int, n: int, at: np.ndarray, change: np.ndarray) -> dict:
+    return {"block": block, "n": n, "at": at.astype(np.int32).tobytes(), "change": change.astype(np.float16).tobytes()}
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(row["at"], np.int32), np.frombuffer(row["change"], np.float16).astype(np.float32).reshape(-1, WIDTH)
+
+
+def _averaged(pieces: pa.Table) -> pa.Table:
+    """One block's changes, each row averaged by tokens over the pieces that have it."""
+    total, weight = np.zeros((BLOCK, WIDTH)), np.zeros(BLOCK)
+    for batch in pieces.to_batches(max_chunksize=16):
+        for piece in batch.to_pylist():
+            at, change = _unpacked(piece)
+            total[at] += change * float(piece["n"])
+            weight[at] += piece["n"]
+    at = np.flatnonzero(weight)
+    return pa.Table.from_pylist(
+        [_packed(pieces["block"][0].as_py(), int(weight.max()), at, total[at] / weight[at, None])], schema=pieces.schema)
+
+
 def _train(texts: DataFrame, vocabulary, w: Weights) -> Weights:
-    """Train from the given weights in every partition, and average the results by tokens."""
+    """Train from the given weights in every partition, and average the changes of each row by tokens."""
     start = shared(texts.sparkSession, w)
+    schema = pa.schema([("block", pa.int32()), ("n", pa.int64()), ("at", pa.binary()), ("change", pa.binary())])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {name: value.copy() for name, value in start.value.items()}
         moments = tuple({name: np.zeros_like(value) for name, value in own.items()} for _ in range(2))
         words, n, step = vocabulary.value, 0, 0
         for batch in batches:
-            rows = [words.ids[words.ranks(tokens(text.as_py()))] for text in batch.column(0)]
+            rows = [words.numbers(words.ranks(tokens(text.as_py()))) for text in batch.column(0)]
             n += sum(map(len, rows))
             step = learn(own, rows, moments, step) if rows else step
         if n:
-            flat = np.concatenate([own[name].ravel() for name in _SHAPES]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))], names=["at", "value", "n"])
-
-    rows = map_batches(texts, train, "at long, value double, n long").groupBy("at").agg(
-        (F.sum("value") / F.sum("n")).alias("value")).collect()
-    if not rows:
-        return w
-    flat = np.array([r["value"] for r in sorted(rows, key=lambda r: r["at"])], dtype=np.float32)
-    parts = np.split(flat, np.cumsum([np.prod(shape) for shape in _SHAPES.values()])[:-1])
-    return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
+            change = _rows(own) - _rows(start.value)
+            for block in range(-(-len(change) // BLOCK)):
+                part = change[block * BLOCK:(block + 1) * BLOCK]
+                at = np.flatnonzero(part.any(axis=1))
+                if len(at):
+                    yield pa.RecordBatch.from_pylist([_packed(block, n, at, part[at])], schema=schema)
+
+    columns = "block int, n long, at binary, change binary"
+    changes = map_batches(texts, train, columns).groupBy("block").applyInArrow(_averaged, columns).collect()
+    start.destroy()
+    rows = _rows(w)
+    for r in changes:
+        at, change = _unpacked(r)
+        rows[r["block"] * BLOCK + at] += change
+    parts = np.split(rows.ravel(), np.cumsum([value.size for value in w.values()]))
+    return {name: part.reshape(value.shape) for (name, value), part in zip(w.items(), parts)}
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -282,18 +379,17 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             words = [tokens(text.as_py()) for text in batch.column(2)]
             ranks = [known.ranks(w) for w in words]
-            logs = log_likelihoods(model.value, [known.ids[r] for r in ranks]) / np.log(10)
+            logs = log_likelihoods(model.value, [known.numbers(r) for r in ranks]) / np.log(10)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(words))), *batch.columns[:2], pa.array([len(w) for w in words], pa.int64()),
                 pa.array([int((r >= 0).sum()) for r in ranks], pa.int64()),
-                pa.array([float(known.base[r].sum()) for r in ranks], pa.float64()),
-                pa.array([float(known.inside[r].sum()) for r in ranks], pa.float64()), pa.array(logs),
+                pa.array([float(known.base[r].sum()) for r in ranks], pa.float64()), pa.array(logs),
                 pa.array([[w[i] for i in np.flatnonzero(r < 0)] for w, r in zip(words, ranks)], pa.list_(pa.binary())),
-            ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "inside", "model", "rare"])
+            ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"])
             row += len(words)
 
     scored = written(map_batches(rows, judge, "row long, doc_id long, held_out boolean, n_tokens long, known long, "
-                                 "base double, inside double, model double, rare array<binary>"), "scored")
+                                 "base double, model double, rare array<binary>"), "scored")
     c = F.coalesce("n", F.lit(0))
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.sum((c > 0).cast("long")).alias("rare_known"),
@@ -303,4 +399,4 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("known", "rare_known").alias("n_known"),
         F.lit(table.n_tokens).cast("long").alias("train_tokens"), plus("base", "rare_base").alias("base_score"),
-        (F.col("model") + plus("inside", "rare_inside")).alias("score"))
+        plus("model", "rare_inside").alias("score"))
