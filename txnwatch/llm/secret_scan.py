@@ -2,9 +2,11 @@
 
 Assignments, access keys and long hexadecimal runs are found by pattern.
 Other random strings show in the number of characters per token: text made of
-words averages well over two, random letters and digits under that.  Strings
-that look random for a known reason are left out: digests, UUIDs, numbers and
-dates.
+words averages well over two, random letters and digits under that.  Long words
+come closer to random letters of one case, which therefore need fewer characters
+per token; about one in eight random strings of small letters alone passes for a
+word.  Strings that look random for a known reason are left out: digests, UUIDs,
+numbers, dates and spelled-out words.
 """
 
 from __future__ import annotations
@@ -31,16 +33,32 @@ _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+_LETTER = re.compile(r"[A-Za-z]")
+# Digits, or a capital after a small letter, hardly occur in ordinary words.
+_MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
+# Of 1,185 long words in multilingual text, 2 have fewer characters per token.
+ONE_CASE = 1.85
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
     r"|(?:sha(?:1|256|384|512)|md5)[-=][A-Za-z0-9+/_=-]+"  # named digests
+    r"|[A-Za-z](?:[-_/+=]+[A-Za-z])+"  # spelled-out words
     r"|[A-Za-z]{0,8}[-_]?[0-9]+(?:[-_/][0-9]+)*)")  # numbered identifiers, dates
 
 Span = tuple[str, int, int]
 
 
+def _outside(text: str, start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a run outside the taken spans, without the mark that joins them to one."""
+    at = start
+    for a, b in [*sorted(t for t in taken if t[0] < end and start < t[1]), (end, end)]:
+        left = at + (start < at < a and text[at] in "/_-+=")
+        right = a - (left < a < end and text[a - 1] in "/_-")
+        if left < right:
+            yield left, right
+        at = max(at, b)
+
+
 def spans_in(text: str, tokens_of, most_chars_per_token: float) -> list[Span]:
     """The secrets of a text as (kind, start, end), by start, then kind."""
     found: list[Span] = []
@@ -52,12 +70,15 @@ def spans_in(text: str, tokens_of, most_chars_per_token: float) -> list[Span]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     taken = [span[1:] for span in found]
     for m in _LONG.finditer(text):
-        if not (_DIGIT.search(m[0]) and _LETTER.search(m[0])) or _KNOWN.fullmatch(m[0]):
-            continue
-        if any(start < m.end() and m.start() < end for start, end in taken):
+        if _KNOWN.fullmatch(m[0]):
             continue
-        if len(m[0]) / (len(tokens_of(m[0])) // 4) <= most_chars_per_token:
-            found.append(("random", *m.span()))
+        for start, end in _outside(text, *m.span(), taken):
+            part = text[start:end]
+            if len(part) < 16 or not _LETTER.search(part) or _KNOWN.fullmatch(part):
+                continue
+            most = most_chars_per_token if _MIXED.search(part) else min(ONE_CASE, most_chars_per_token)
+            if len(part) / (len(tokens_of(part)) // 4) <= most:
+                found.append(("random", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
