@@ -27,6 +27,16 @@ def test_short_repeated_passages_stay_apart():
     assert len(set(fingerprints.passages(text).tolist())) == 20_000
 
 
+def test_edits_of_long_lines_leave_the_other_parts_alike():
+    words = [f"w{x}" for x in np.random.default_rng(4).integers(0, 5000, 2000)]
+    line = " ".join(words)
+    for long in (line, "x" * 20_000, "w " * 10_000):
+        assert common_share(long, fingerprints.edited(long, "é" * len(long))) > 0.5
+    assert common_share(line, " ".join([*words[:1000], "new", *words[1000:]])) > 0.9
+    assert common_share(" ".join(words[:60]), " ".join(words[:45])) > 0
+    assert "".join(fingerprints._cut(line)) == line
+
+
 def test_documents_compare_as_their_passages_do(documents):
     texts = [None, "", "one line", "A b. C d. E f.\nG h.\nG h.\nG h.", "Same.\nText.", "Same.\nText.", "é" * 10, "p. " * 3000, "\n\n"]
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(documents(texts)).collect()}

@@ -25,16 +25,38 @@ from txnwatch.llm.text import map_batches, written
 # Cells of a stored fingerprint, and how much larger the next table is after a failure.
 CELLS = 12
 GROWTH = 4
+# A passage may end after a word from this many characters on, and ends by itself at the second number.
+LEAST, MOST = 128, 1_024
+# One word in so many ends a long passage.
+ENDING = 4
+_WORD = re.compile(r"\w{1,64}\W{0,64}|\W{1,64}")
 _PASSAGE = re.compile(r"[^\n]+?(?:[.!?](?= )|(?=\n)|$)")
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
+def _cut(passage: str) -> Iterator[str]:
+    """Long passages in parts that end after words chosen by their hash.
+
+    An edit therefore changes the parts around it alone: those before it stay,
+    and later ones soon end at the same words again.
+    """
+    at = 0
+    while len(passage) - at > LEAST:
+        for word in _WORD.finditer(passage, at + LEAST):
+            if xxhash.xxh3_64_intdigest(word[0]) % ENDING == 0 or word.end() - at >= MOST:
+                break
+        yield passage[at:word.end()]
+        at = word.end()
+    if at < len(passage):
+        yield passage[at:]
+
+
 def passages(text: str) -> np.ndarray:
-    """A digest for each line or sentence; a repeated one counts as the second, third and so on."""
+    """A digest for each line or sentence, or part of a long one; a repeated one counts as the second, third and so on."""
     seen: dict[str, int] = {}
     digests = []
-    for passage in _PASSAGE.findall(text):
+    for passage in (part for whole in _PASSAGE.findall(text) for part in _cut(whole)):
         n = seen[passage] = seen.get(passage, 0) + 1
         digests.append(xxhash.xxh3_64_intdigest(f"{n} {passage}"))
     return np.array(digests, dtype=np.uint64)
