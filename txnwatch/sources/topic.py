@@ -13,7 +13,7 @@ back, so it neither skips nor repeats messages.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ class Topic:
     # Spread reads over at least this many partitions: Kafka splits offset ranges
     # itself; a file log with fewer input splits is spread round-robin.
     min_partitions: int | None = None
+    # The most messages a stream takes at once. A file log is taken in whole files, one at least.
+    messages_per_batch: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -65,20 +67,29 @@ def _start_offsets_path(checkpoint: str) -> str:
 
 def _saved_end_offsets(spark: SparkSession, topic: Topic, checkpoint: str) -> dict[tuple[str, int], int]:
     """End offsets per partition at first start, saved once beside the checkpoint."""
+    saved = spark.read.schema("topic string, partition int, end_offset long")
     path = _start_offsets_path(checkpoint)
     try:
-        saved = spark.read.schema("topic string, partition int, end_offset long").json(path)
-        rows = saved.collect()
-        return {(r["topic"], r["partition"]): r["end_offset"] for r in rows}
-    except AnalysisException:
-        pass
-    ends = topic_scan(spark, topic).groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    ends.coalesce(1).write.mode("errorifexists").json(path)
-    return {(r["topic"], r["partition"]): r["end_offset"] for r in ends.collect()}
-
-
-def topic_stream(spark: SparkSession, topic: Topic, starting: str = "earliest", checkpoint: str | None = None,
-                 max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+        rows = saved.json(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ends = topic_scan(spark, topic).groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
+        ends.coalesce(1).write.json(path)
+        # What was saved counts: more messages may have arrived since.
+        rows = saved.json(path).collect()
+    return {(r["topic"], r["partition"]): r["end_offset"] for r in rows}
+
+
+def _files_per_batch(spark: SparkSession, topic: Topic) -> int:
+    """How many files of the log hold at most ``messages_per_batch`` messages, judged by its largest file."""
+    largest = (topic_scan(spark, replace(topic, min_partitions=None)).groupBy(F.input_file_name()).count()
+               .agg(F.max("count")).first()[0])
+    return max(1, topic.messages_per_batch // (largest or 1))
+
+
+def topic_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
+                 checkpoint: str | None = None) -> DataFrame:
     """Subscribe to the topic from its ``earliest`` or ``latest`` offsets.
 
     With ``latest`` a file log needs the stream's ``checkpoint``, beside which
@@ -87,14 +98,14 @@ def topic_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", starting)
-        if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if topic.messages_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", topic.messages_per_batch)
         return reader.load()
     reader = spark.readStream.schema(ENVELOPE)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if topic.messages_per_batch:
+        reader = reader.option("maxFilesPerTrigger", _files_per_batch(spark, topic))
     stream = reader.parquet(topic.path).select(*ENVELOPE.fieldNames())
     if starting == "earliest":
         return stream
