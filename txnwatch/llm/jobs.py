@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import (
-    fingerprints, near_dedup, neighbour_quality, packing, quality_rules, recurrent_lm, secret_scan, source_mix, warc)
+    balanced_packing, fingerprints, near_dedup, neighbour_quality, packing, quality_rules, recurrent_lm, secret_scan, source_mix,
+    warc, whitening)
 from txnwatch.plans.tables import load
 
 # Sources take these weights in turn, in code point order.
@@ -16,6 +17,9 @@ SOURCE_WEIGHTS = (3, 1, 2)
 # The vocabulary's padding id, which ends every document.
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+# The same for windows of nearly equal length, which take the lower-case vocabulary.
+WINDOW_END_ID = 1
+WINDOW_TOKENS = 2048
 
 
 def vocabulary(name: str) -> str:
@@ -75,3 +79,15 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(
         load(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight main directions of all of them, with variance 1."""
+    vectors = load(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whiten(whitening.fixed_point(vectors, scale=1024, offset=100_000), 8).withColumnRenamed("id", "vec_id")
+
+
+def pack_evenly(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokenize every document and divide the tokens among windows of nearly equal length."""
+    return balanced_packing.pack(
+        load(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), WINDOW_END_ID, WINDOW_TOKENS)
