@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from txnwatch.operators.features import index_report, train_test_split
 from txnwatch.operators.models import CategoryLeastSquares, LeastSquares, model_load, model_save
-from txnwatch.plans import embeddings, models, training
+from txnwatch.plans import embeddings, messages, models, training
+from txnwatch.schema import CATEGORY_FIELDS
 from txnwatch.session import work_dir
 
 ROWS = [
@@ -28,7 +29,9 @@ def _design(rows, vocab):
 
 
 @pytest.mark.parametrize("intercept", [True, False])
-def test_category_least_squares_is_the_projection(spark, intercept):
+@pytest.mark.parametrize("common", [1, 3, 400])
+def test_category_least_squares_is_the_projection(spark, monkeypatch, intercept, common):
+    monkeypatch.setattr("txnwatch.operators.models.COMMON_VALUES", common)
     df = spark.createDataFrame(ROWS, "m string, t string, y double")
     model = CategoryLeastSquares(inputCols=["m", "t"], labelCol="y", fitIntercept=intercept).fit(df)
     x = _design(ROWS, [["a", "b", "c", "d"], ["x", "y", "z"]])
@@ -42,6 +45,49 @@ def test_category_least_squares_is_the_projection(spark, intercept):
     assert model.transform(unseen).first()["prediction"] == pytest.approx(model.getOrDefault("intercept"))
 
 
+def test_rare_values_keep_their_coefficient_beside_very_common_ones(spark):
+    # Made-up counts: one value occurs three million times, another once.
+    common = spark.range(3_000_000).select(F.lit("a").alias("m"), (F.col("id") % 2).cast("double").alias("y"))
+    rare = spark.createDataFrame([("b", 1000.0), ("c", -5.0)], "m string, y double")
+    model = CategoryLeastSquares(inputCols=["m"], labelCol="y").fit(common.union(rare))
+    got = {r["m"]: r["prediction"] for r in model.transform(rare.union(common.limit(1))).collect()}
+    assert got == pytest.approx({"a": 0.5, "b": 1000.0, "c": -5.0})
+
+
+def test_amount_model_equals_numpy_on_the_training_file(spark, sf001):
+    rows = training.drop_missing_amounts(spark, sf001).toPandas()
+    columns = [rows[c] == v for c in CATEGORY_FIELDS for v in rows[c].dropna().unique()]
+    x = np.column_stack([*columns, np.ones(len(rows))]).astype(float)
+    amounts = rows["Amount"].to_numpy()
+    # Repeated combinations of the columns carry the same fitted value, so their means are enough.
+    kinds, kind = np.unique(x, axis=0, return_inverse=True)
+    n = np.bincount(kind)
+    fitted = kinds @ np.linalg.lstsq(kinds * np.sqrt(n)[:, None], np.bincount(kind, amounts) / np.sqrt(n), rcond=None)[0]
+    report = models.train_residual_model(spark, sf001).first()
+    assert report["rows_used"] == len(rows)
+    assert report["rmse"] == pytest.approx(np.sqrt(np.mean((amounts - fitted[kind]) ** 2)), rel=1e-9)
+
+
+def test_clusters_do_not_depend_on_partitioning(spark, sf001):
+    rows = training.drop_missing_amounts(spark, sf001)
+    for scale in (False, True):
+        fits = [models.fit_cluster_model(rows.repartition(n), scale=scale) for n in (1, 4, 8)]
+        centres = [model.stages[-1].getOrDefault("centres") for model, _ in fits]
+        assert np.allclose(centres[0], centres[1], rtol=1e-9) and np.allclose(centres[0], centres[2], rtol=1e-9)
+        assert fits[0][1] == pytest.approx(fits[1][1]) and fits[0][1] == pytest.approx(fits[2][1])
+
+
+def test_models_trained_from_csv_files(spark, sf001):
+    report = models.train_models_from_csv(spark, sf001).first()
+    typed = messages.ingest_csv_uploads(spark, sf001).toPandas()
+    used = typed[typed["Amount"].notna()]
+    assert (report["files"], report["rows_read"], report["rows_used"]) == (
+        typed["file_name"].nunique(), len(typed), len(used))
+    # The categories explain some of the spread, never more than all of it.
+    assert 0 < report["rmse"] <= used["Amount"].astype(float).std(ddof=0)
+    assert -1 <= report["silhouette"] <= 1
+
+
 def test_vector_least_squares_matches_numpy(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 3))

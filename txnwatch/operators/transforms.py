@@ -52,6 +52,16 @@ def training_rows(history: DataFrame) -> DataFrame:
     return drop_missing(history, ["Amount"])
 
 
+def arranged(df: DataFrame, *keys: str, together: int = 100_000) -> DataFrame:
+    """The rows in partitions and an order that follow from the ``keys`` (all columns by default) alone.
+
+    Algorithms that draw or add up by partition then give the same result
+    however the table was read, and on any number of cores.
+    """
+    keys = keys or tuple(df.columns)
+    return df.repartition(df.count() // together + 8, *keys).sortWithinPartitions(*keys)
+
+
 def abs_residual(actual: Column | str, predicted: Column | str) -> Column:
     """Absolute difference between an amount and a prediction, as a double."""
     a = F.col(actual) if isinstance(actual, str) else actual

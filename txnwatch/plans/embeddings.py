@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from txnwatch.functions.vectors import centroid_distance, is_clean_vector
 from txnwatch.operators import stats
 from txnwatch.operators.similarity import clean_vectors, cosine_top_k, most_common_length
+from txnwatch.operators.transforms import arranged
 from txnwatch.plans.tables import load
 
 
@@ -22,7 +23,7 @@ def kmeans_embeddings(spark: SparkSession, folder: str, k: int = 10, seed: int =
     """
     emb = load(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
     length = most_common_length(emb, "v")
-    data = emb.where(is_clean_vector("v", length)).withColumn("features", array_to_vector("v")).persist()
+    data = arranged(emb.where(is_clean_vector("v", length)), "vec_id").withColumn("features", array_to_vector("v")).persist()
     model = KMeans(featuresCol="features", predictionCol="raw", k=k, seed=seed, maxIter=20, tol=1e-4).fit(data)
     assigned = model.transform(data).persist()
     summary = assigned.groupBy("raw").agg(

@@ -22,9 +22,9 @@ from txnwatch.schema import TXN_FIELDS
 FIXED_CENTRES = [-0.4, 1.6]
 
 
-def history(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    """The training file's seven fields; ``spread`` for iterative jobs (see ``load``)."""
-    return load(spark, folder, "txn_history", spread=spread).select(*TXN_FIELDS)
+def history(spark: SparkSession, folder: str) -> DataFrame:
+    """The training file's seven fields."""
+    return load(spark, folder, "txn_history").select(*TXN_FIELDS)
 
 
 def drop_missing_amounts(spark: SparkSession, folder: str) -> DataFrame:
