@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.parsing import hour_of_day, parse_timestamp
-from txnwatch.functions.text import dashboard_key
-from txnwatch.operators.catalog import describe_tables, query_allowed, sql_query
+from txnwatch.functions.text import as_dashboard_compares, dashboard_key
+from txnwatch.operators.catalog import answer_statements, describe_tables, query_allowed, sql_query
 from txnwatch.plans.tables import TRANSACTION_TABLES, load
 from txnwatch.schema import STORE, TXN_FIELDS
 from txnwatch.session import work_dir
@@ -151,6 +151,21 @@ def guarded_sql_check(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "ask_log").select("ask_id", query_allowed("sql_text").alias("allowed"))
 
 
+def dashboard_session(spark: SparkSession, folder: str) -> SparkSession:
+    """A session whose views are the dashboard's database: the result table and the training file."""
+    database = spark.newSession()
+    stored = load(database, folder, "flagged_store").select(*TXN_FIELDS)
+    as_dashboard_compares(stored).createOrReplaceTempView(RESULT_TABLE)
+    as_dashboard_compares(load(database, folder, "txn_history").select(*TXN_FIELDS)).createOrReplaceTempView("txn_history")
+    return database
+
+
+def answer_dashboard_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question asked: whether its SQL was refused, failed or was answered, and with how many rows."""
+    questions = load(dashboard_session(spark, folder), folder, "ask_log").select("ask_id", "sql_text")
+    return answer_statements(questions.sparkSession, questions, work_dir(spark, "answers")).drop("answer")
+
+
 def describe_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The six transaction tables described column by column, with one context text per table."""
     frames = {}
