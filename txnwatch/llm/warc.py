@@ -25,7 +25,8 @@ from txnwatch.session import work_dir
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 EPOCH = "1970-01-01T00:00:00Z"
-READ_BYTES = 1 << 20
+# Every record copies what is left of a read, so reads are small; rows are handed on in larger lots.
+READ_BYTES, HANDED_ON_BYTES = 1 << 16, 1 << 23
 
 
 def digest(data: bytes) -> str:
@@ -150,7 +151,10 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the files listed in ``path``, in file order; damaged ones raise an error."""
+    """Every record of the files listed in ``path``, in file order; damaged ones raise an error.
+
+    Each file is read by a task of its own.  A file listed twice gives its records twice.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
@@ -160,11 +164,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     for member in members(file):
                         rows.append(parse(member))
                         size += len(member)
-                        if size > 8 * READ_BYTES:
+                        if size > HANDED_ON_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, schema=FIELDS)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=FIELDS)
 
-    return map_batches(archives.select("path").repartition(F.col("path")), read,
+    # With a stated number of partitions, Spark does not merge this short list into one.
+    return map_batches(archives.select("path").repartition(max(1, archives.count())), read,
                        "page_id long, payload_bytes long, payload_digest string, record_type string, "
                        "refers_to long, url string, payload binary")
