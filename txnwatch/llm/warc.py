@@ -26,7 +26,7 @@ from txnwatch.session import work_dir
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 EPOCH = "1970-01-01T00:00:00Z"
 # Every record copies what is left of a read, so reads are small; rows are handed on in larger lots.
-READ_BYTES, HANDED_ON_BYTES = 1 << 16, 1 << 23
+READ_BYTES, HANDED_ON_BYTES = 1 << 16, 1 << 20
 
 
 def digest(data: bytes) -> str:
