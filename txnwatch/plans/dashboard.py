@@ -181,10 +181,10 @@ def derby_url(spark: SparkSession, name: str) -> str:
 
 
 def read_store_back(spark: SparkSession, folder: str, url: str | None = None, slices: int = 8) -> DataFrame:
-    """Write the result table to a database and read it back in slices on the source offset."""
+    """Write the result table to a database and read it back in even slices on the source offset, or else the amount."""
     store = JdbcStore(url or derby_url(spark, "stores/derby"), "FRAUDTRANS")
     jdbc_append(load(spark, folder, "flagged_store").select(*STORE.fieldNames()), store.url, store.table)
-    return store.read(spark, column="src_offset", slices=slices)
+    return store.read(spark, "src_offset", slices, other="Amount")
 
 
 # SQL (DuckDB dialect) stating what the reports above return, over the tables as views; the tests compare them.
