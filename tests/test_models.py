@@ -13,6 +13,7 @@ from txnwatch.operators.models import CategoryLeastSquares, LeastSquares, model_
 from txnwatch.plans import embeddings, messages, models, training
 from txnwatch.schema import CATEGORY_FIELDS
 from txnwatch.session import work_dir
+from txnwatch.sources.files import training_csv
 
 ROWS = [
     ("b", "x", 10.0), ("b", "y", 12.0), ("c", "x", 30.0), ("a", None, 5.0), (None, "y", 7.0),
@@ -88,6 +89,15 @@ def test_models_trained_from_csv_files(spark, sf001):
     assert -1 <= report["silhouette"] <= 1
 
 
+def test_models_trained_from_a_file_with_other_column_names(spark, tmp_path):
+    # Made-up rows; the header's names are not those of the fields.
+    lines = ["when,id,who,how much,where,kind,place"] + [
+        f"01-01-2024 10:00,T{i},A1,{'' if i == 7 else 10 + i % 2 * 20},M{i % 2},Purchase,X" for i in range(20)]
+    (tmp_path / "train.csv").write_text("\n".join(lines))
+    used, error, silhouette = models.train_models(training_csv(spark, str(tmp_path / "train.csv")))
+    assert used == 19 and error == pytest.approx(0, abs=1e-9) and 0.9 < silhouette <= 1
+
+
 def test_vector_least_squares_matches_numpy(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(200, 3))

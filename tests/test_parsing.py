@@ -140,11 +140,11 @@ def test_typed_parse_keeps_every_message(spark, sf001):
 
 
 def test_text_parse_reads_numbers_back(spark):
-    df = spark.createDataFrame([('{"Amount": 1.50}',), ('{"Amount": "x"}',), ('{"Amount": NaN}',)], "v string")
+    df = spark.createDataFrame([('{"Amount": 1.50}',), ('{"Amount": "x"}',), ('{"Amount": NaN}',), (r'{"Amount": "\"NaN\""}',)], "v string")
     from txnwatch.functions.parsing import text_field
 
-    got = [r[0] for r in df.select(text_field(parse_transaction("v", typed=False), "Amount")).collect()]
-    assert float(got[0]) == 1.5 and got[1] == "x" and got[2] == "NaN"
+    got = [r[0] for r in df.select(text_field(parse_transaction("v", typed=False), "Amount", F.col("v"))).collect()]
+    assert float(got[0]) == 1.5 and got[1:] == ["x", "NaN", '"NaN"']
 
 
 def test_encode_json_keeps_nulls(spark):

@@ -70,9 +70,14 @@ def parse_json(text: Column | str, schema: T.StructType = TYPED_MESSAGE) -> Colu
     return F.when(is_json_object(text), parsed)
 
 
-def text_field(parsed: Column, name: str) -> Column:
-    """A text field of a parsed struct; a bare NaN or Infinity read as text loses its added quotes."""
-    return F.regexp_replace(parsed[name], r'^"(NaN|[+-]?Infinity)"$', "$1")
+def text_field(parsed: Column, name: str, text: Column) -> Column:
+    """A text field of a struct parsed from ``text``.
+
+    A bare NaN or Infinity comes back in quotes that the message does not have;
+    they go, while those of a JSON string stay.
+    """
+    bare = text.rlike(rf'"{name}"\s*:\s*[+-]?(NaN|Infinity)')
+    return F.when(bare, F.regexp_replace(parsed[name], r'^"([+-]?(?:NaN|Infinity))"$', "$1")).otherwise(parsed[name])
 
 
 def parse_transaction(text: Column | str, typed: bool = True) -> Column:

@@ -46,7 +46,3 @@ def is_clean_vector(a: Column | str, length: int | Column) -> Column:
     length = F.lit(length) if isinstance(length, int) else length
     bad = F.exists(a, lambda x: x.isNull() | F.isnan(x))
     return F.coalesce(a.isNotNull() & (F.size(a) == length) & ~bad, F.lit(False))
-
-
-def as_double_array(a: Column | str) -> Column:
-    return _col(a).cast("array<double>")

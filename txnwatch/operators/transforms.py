@@ -37,11 +37,6 @@ def flatten_struct(df: DataFrame, column: str, keep: Sequence[str] = ()) -> Data
     return df.select(*keep, f"{column}.*")
 
 
-def feature_columns(df: DataFrame, exclude: Sequence[str]) -> DataFrame:
-    """The columns left once identifiers and categories are dropped."""
-    return df.drop(*exclude)
-
-
 def drop_missing(df: DataFrame, columns: Sequence[str] = ("Amount",)) -> DataFrame:
     """Remove rows whose given columns are null, or NaN for floating columns."""
     return df.dropna(subset=list(columns))

@@ -16,7 +16,7 @@ from txnwatch.functions.parsing import (
     parse_transaction,
     text_field,
 )
-from txnwatch.operators.transforms import decode_envelope
+from txnwatch.operators.transforms import decode_envelope, flatten_struct
 from txnwatch.plans.tables import load
 from txnwatch.schema import SINGLE_FIELD_MESSAGE, TXN_FIELDS
 from txnwatch.sinks.store import FileStore
@@ -35,10 +35,12 @@ def topic_of(folder: str, name: str = "txn_topic") -> Topic:
 
 def parsed_fields(messages: DataFrame, typed: bool = True) -> DataFrame:
     """Messages with the seven parsed fields, keeping their position columns."""
-    parsed = parse_transaction(as_text("value"), typed).alias("t")
-    step = messages.select(*POSITION, parsed)
-    fields = [F.col(f"t.{f}") if typed else text_field(F.col("t"), f) for f in TXN_FIELDS]
-    return step.select(*POSITION, *[c.alias(f) for c, f in zip(fields, TXN_FIELDS)])
+    text = as_text("value")
+    parsed = parse_transaction(text, typed).alias("t")
+    if typed:
+        return flatten_struct(messages.select(*POSITION, parsed), "t", POSITION)
+    step = messages.select(*POSITION, parsed, text.alias("text"))
+    return step.select(*POSITION, *[text_field(F.col("t"), f, F.col("text")).alias(f) for f in TXN_FIELDS])
 
 
 def as_store_rows(messages: DataFrame) -> DataFrame:

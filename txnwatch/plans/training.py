@@ -14,7 +14,7 @@ from txnwatch.operators.features import (
     index_report,
     train_test_split,
 )
-from txnwatch.operators.transforms import preview, training_rows
+from txnwatch.operators.transforms import percentile_outliers, preview, training_rows
 from txnwatch.plans.tables import load
 from txnwatch.schema import TXN_FIELDS
 
@@ -97,9 +97,7 @@ def amount_percentile_approx(spark: SparkSession, folder: str, qs=(0.5, 0.95, 0.
 
 def percentile_outliers_amount(spark: SparkSession, folder: str, q: float = 0.95) -> DataFrame:
     """Training rows whose amount is strictly above the exact q-th percentile."""
-    rows = training_rows(history(spark, folder))
-    cutoff = stats.score_percentile(rows, "Amount", q)
-    return rows.where(F.col("Amount") > F.lit(cutoff))
+    return percentile_outliers(training_rows(history(spark, folder)), "Amount", q)
 
 
 def silhouette_squared_fixed(spark: SparkSession, folder: str) -> DataFrame:

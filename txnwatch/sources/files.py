@@ -66,11 +66,6 @@ def csv_lines(lines: DataFrame, names=TXN_FIELDS, file_col: str = "file_name", l
     )
 
 
-def inline_rows(spark: SparkSession, rows: list[tuple], columns: list[str] | str) -> DataFrame:
-    """A small table from literal tuples and column names (or a DDL schema string)."""
-    return spark.createDataFrame(rows, columns)
-
-
 def training_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A training CSV with its first seven columns named by position, whatever the header says."""
     from txnwatch.operators.transforms import rename_by_position
