@@ -1,12 +1,13 @@
 """A gated recurrent language model with class-factored output, trained and applied in numpy.
 
-Every word of a large table has a learned embedding and a learned place in the
-output.  Words are split into classes: the most frequent ones share classes with
-a softmax inside, and the others fall into bands by frequency, which are halved
-again and again down to single words.  The recurrent state predicts the class
-and then the word in it, at each halving one side.  Counts cover the whole
-training corpus; only a table of bounded size goes to the executors.  Rarer
-words are one class, inside of which the counts decide, met in a join.
+Every word of a large table has a learned embedding and a place in the output.
+Words are split into classes by frequency, small ones for frequent words and
+larger ones for the rest.  The recurrent state predicts the class and then the
+word in it; in a large class, whose words lie in a square, it predicts the row
+and then the column.  Any two words differ in class, row or column, so context
+can tell them apart.  Counts cover the whole training corpus; only a table of
+bounded size goes to the executors.  Rarer words are one class, inside of which
+the counts decide, met in a join.
 
 Training passes over every training document.  Each partition trains from the
 same start, and the weights are averaged by tokens on the cluster, each row over
@@ -18,6 +19,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,54 +30,55 @@ from pyspark.sql import functions as F
 from txnwatch.llm.text import map_batches, shared, written
 
 HIDDEN = 16
-CLASSES, CLASS_WORDS = 16, 16
-FREQUENT = CLASSES * CLASS_WORDS
-# Ranks at which frequency bands end; the last end also bounds the table.
-BANDS = (1_024, 4_096, 16_384, 65_536, 262_144)
+# Frequency bands: the rank at which each ends, and the rows and columns of words in its classes.
+# The last end also bounds the table.
+BANDS = ((256, 16, 1), (1_024, 64, 1), (4_096, 16, 16), (16_384, 32, 32), (65_536, 64, 64), (262_144, 128, 128))
+TABLE = BANDS[-1][0]
 # Distinct words that a task counts before it passes its counts on.
 COUNTED = 300_000
 LANES, STEPS = 512, 32
+# Texts take fewer lanes where they would fill fewer windows than this, so that little text also trains in many steps.
+WINDOWS = 256
+# Tokens laid out together, so many that the longest texts seldom run on alone.
+LOT = 4_000_000
 ROUNDS = 2
 # Rows of weights that are averaged together.
 BLOCK = 4_096
 RATE = 0.01
 END = b""
-# Numbers in a word's embedding, and in a fork's weights with its bias.
+# Numbers in a word's embedding, and in the weights of a choice with its bias.
 WIDTH = HIDDEN + 1
+# Stands for the logarithm of no occurrences.
+NEVER = 1e-12
 Weights = dict[str, np.ndarray]
 # Rows of a weight matrix and their gradients.
 Gradients = dict[str, tuple[slice | np.ndarray, np.ndarray]]
 
 
+# Band, number in the band and first word of each class.
+PLACES = [(band, i, first) for band, (start, (end, rows, columns)) in enumerate(zip([0, *(b[0] for b in BANDS)], BANDS))
+          for i, first in enumerate(range(start, end, rows * columns))]
+FIRSTS = np.array([first for _, _, first in PLACES])
+
+
 def shapes(n_words: int) -> dict[str, tuple[int, ...]]:
     """The weights for a table of so many words; one more embedding stands for all others."""
-    classes = CLASSES + len(BANDS) + 1
-    return {
-        "inputs": (n_words + 1, WIDTH), "forks": (max(n_words - FREQUENT, 0), WIDTH), "gates": (WIDTH, 3 * HIDDEN),
-        "gate_bias": (3 * HIDDEN,), "state": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, classes), "class_bias": (classes,),
-        "words": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+    found = {
+        "inputs": (n_words + 1, WIDTH), "gates": (WIDTH, 3 * HIDDEN), "gate_bias": (3 * HIDDEN,),
+        "state": (HIDDEN, 3 * HIDDEN), "classes": (WIDTH, len(PLACES) + 1)}
+    for band, (_, rows, columns) in enumerate(BANDS):
+        classes = sum(place[0] == band for place in PLACES)
+        found[f"rows{band}"] = classes, WIDTH, rows
+        if columns > 1:
+            found[f"columns{band}"] = classes, HIDDEN, columns
+            # Logarithms of counts, which training leaves as they are.
+            found[f"counts{band}"] = classes, rows, columns
+    return found
 
 
 def classes_of(words: np.ndarray, n_words: int) -> np.ndarray:
-    """The class of each word number: a few frequent words, a band, or all words outside the table."""
-    band = np.where(words < n_words, np.searchsorted(BANDS, words, side="right"), len(BANDS))
-    return np.where((words < FREQUENT) & (words < n_words), words // CLASS_WORDS, CLASSES + band)
-
-
-def forks_of(words: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The forks on the way from a band to each of its words: place in ``words``, fork, and side taken.
-
-    A band of n words is a binary heap: forks 1 to n - 1, then the words.
-    """
-    ends = np.minimum([FREQUENT, *BANDS], n_words)
-    band = np.searchsorted(BANDS, words, side="right")
-    start, size = ends[band], (ends[1:] - ends[:-1])[band]
-    node = size + words - start
-    depth = np.frexp(node.astype(np.float64))[1] - 1
-    place = np.repeat(np.arange(len(words)), depth)
-    up = np.arange(len(place)) - np.repeat(np.cumsum(depth) - depth, depth)
-    below = node[place] >> up
-    return place, (start - FREQUENT)[place] + (below >> 1), (below & 1).astype(np.float32)
+    """The class of each word number; the last one holds all words outside the table."""
+    return np.where(words < n_words, np.searchsorted(FIRSTS, words, side="right") - 1, len(PLACES))
 
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,82 +97,98 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _choose(x: np.ndarray, chosen: np.ndarray, scale: np.float32) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's log-probability of its choice under a softmax, and the scaled gradient of its loss, in place of x."""
+    rows = np.arange(len(x))
+    # Within these limits no sum of exponentials overflows or vanishes.
+    np.clip(x, -80, 80, out=x)
+    logs = x[rows, chosen]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    if scale:
+        x *= (scale / total)[:, None]
+        x[rows, chosen] -= scale
+    return logs - np.log(total), x
+
+
+def predict(w: Weights, states: np.ndarray, words: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray, Gradients]:
+    """Log-probability of each state's word, and when learning the mean loss's gradients by state and by weight."""
+    n_words, scale = len(w["inputs"]) - 1, np.float32(learn / max(len(words), 1))
+    of_class = classes_of(words, n_words)
+    order = np.argsort(of_class.astype(np.uint8), kind="stable")
+    of_class, words = of_class[order], words[order]
+    states = np.hstack([states[order], np.ones((len(order), 1), states.dtype)])
+    logs, d = _choose(states @ w["classes"], of_class, scale)
+    full = slice(None)
+    grads: Gradients = {}
+    if learn:
+        grads = {name: (full, np.zeros_like(value)) for name, value in w.items() if name.startswith(("rows", "columns"))}
+        grads["classes"] = full, states.T @ d
+        d_states = d @ w["classes"][:HIDDEN].T
+    ends = np.searchsorted(of_class, np.arange(len(PLACES)), side="right")
+    for (band, i, first), a, b in zip(PLACES, [0, *ends], ends):
+        if a == b:
+            continue
+        here, columns = states[a:b], BANDS[band][2]
+        row, column = np.divmod(words[a:b] - first, columns)
+        rows = w[f"rows{band}"][i]
+        inside, d = _choose(here @ rows, row, scale)
+        logs[a:b] += inside
+        if learn:
+            grads[f"rows{band}"][1][i] = here.T @ d
+            d_states[a:b] += d @ rows[:HIDDEN].T
+        if columns > 1:
+            across = w[f"columns{band}"][i]
+            inside, d = _choose(here[:, :HIDDEN] @ across + w[f"counts{band}"][i][row], column, scale)
+            logs[a:b] += inside
+            if learn:
+                grads[f"columns{band}"][1][i] = here[:, :HIDDEN].T @ d
+                d_states[a:b] += d @ across.T
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    return logs[back], d_states[back] if learn else states, grads
 
 
 def window(w: Weights, state: np.ndarray, inputs: np.ndarray, fresh: np.ndarray, targets: np.ndarray,
            real: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray, Gradients]:
     """Run (steps, lanes) tokens on from a state: log-probabilities, the next state, and gradients when learning."""
-    (n, lanes), n_words = inputs.shape, len(w["inputs"]) - 1
-    embedded = w["inputs"][inputs.ravel()]
-    gates = (embedded @ w["gates"] + w["gate_bias"]).reshape(n, lanes, -1)
-    keep = (~fresh)[..., None].astype(np.float32)
-    before, after, z, r, new = (np.empty((n, lanes, HIDDEN), np.float32) for _ in range(5))
+    n, lanes = inputs.shape
+    # Lanes come last in the loops, so that every part of the gates lies in one piece.
+    turned = lambda x: x.transpose(0, 2, 1)
+    embedded = w["inputs"][inputs]
+    gates = np.matmul(w["gates"].T, turned(embedded)) + w["gate_bias"][:, None]
+    both_gates, new_gate = w["state"].T[:2 * HIDDEN], w["state"].T[2 * HIDDEN:]
+    keep, state = (~fresh)[:, None].astype(np.float32), state.T
+    before, after, z, r, new = (np.empty((n, HIDDEN, lanes), np.float32) for _ in range(5))
     for t in range(n):
         before[t] = state * keep[t]
-        both = _sigmoid(gates[t, :, :2 * HIDDEN] + before[t] @ w["state"][:, :2 * HIDDEN])
-        z[t], r[t] = both[:, :HIDDEN], both[:, HIDDEN:]
-        new[t] = np.tanh(gates[t, :, 2 * HIDDEN:] + (r[t] * before[t]) @ w["state"][:, 2 * HIDDEN:])
+        both = _sigmoid(gates[t, :2 * HIDDEN] + both_gates @ before[t])
+        z[t], r[t] = both[:HIDDEN], both[HIDDEN:]
+        new[t] = np.tanh(gates[t, 2 * HIDDEN:] + new_gate @ (r[t] * before[t]))
         after[t] = state = new[t] + z[t] * (before[t] - new[t])
-    flat, wanted, valid = after.reshape(-1, HIDDEN), targets.ravel(), real.ravel()
-    of_class = classes_of(wanted, n_words)
-    by_class = _log_softmax(flat @ w["classes"] + w["class_bias"])
-    rows = np.arange(len(flat))
-    logs = by_class[rows, of_class]
-    grads: Gradients = {}
-    if learn:
-        scale = 1 / max(valid.sum(), 1)
-        d = np.exp(by_class)
-        d[rows, of_class] -= 1
-        d *= (valid * scale)[:, None].astype(np.float32)
-        full = slice(None)
-        grads = {"classes": (full, flat.T @ d), "class_bias": (full, d.sum(axis=0)),
-                 "words": (full, np.zeros_like(w["words"])), "word_bias": (full, np.zeros_like(w["word_bias"]))}
-        d_after = d @ w["classes"].T
-    order = np.argsort(np.where(valid, of_class, len(w["class_bias"])), kind="stable")
-    ends = np.cumsum(np.bincount(of_class[valid], minlength=CLASSES)[:CLASSES])
-    for c, (a, b) in enumerate(zip([0, *ends], ends)):
-        at = order[a:b]
-        inside = _log_softmax(flat[at] @ w["words"][c] + w["word_bias"][c])
-        word = wanted[at] % CLASS_WORDS
-        logs[at] += inside[np.arange(len(at)), word]
-        if learn:
-            d = np.exp(inside)
-            d[np.arange(len(at)), word] -= 1
-            d *= np.float32(scale)
-            grads["words"][1][c], grads["word_bias"][1][c] = flat[at].T @ d, d.sum(axis=0)
-            d_after[at] += d @ w["words"][c].T
-    banded = np.flatnonzero(valid & (of_class >= CLASSES) & (wanted < n_words))
-    place, fork, side = forks_of(wanted[banded], n_words)
-    at, weights = banded[place], w["forks"][fork]
-    states = flat[at]
-    lean = np.einsum("ij,ij->i", states, weights[:, :HIDDEN]) + weights[:, HIDDEN]
-    away = np.where(side > 0, -lean, lean)
-    logs -= np.bincount(at, np.maximum(away, 0) + np.log1p(np.exp(-np.abs(away))), len(logs)).astype(logs.dtype)
+    valid = np.flatnonzero(real)
+    logs = np.zeros(n * lanes, np.float32)
+    logs[valid], d, grads = predict(w, turned(after).reshape(-1, HIDDEN)[valid], targets.ravel()[valid], learn)
     if learn:
-        d = ((_sigmoid(lean) - side) * np.float32(scale))[:, None]
-        grads["forks"] = _summed(fork, np.hstack([states * d, d]))
-        rows, first = np.unique(at, return_index=True)
-        if len(rows):
-            d_after[rows] += np.add.reduceat(weights[:, :HIDDEN] * d, first)
-        d_after = d_after.reshape(after.shape)
-        d_gates, later = np.empty_like(gates), np.zeros((lanes, HIDDEN), np.float32)
+        d_states = np.zeros((n * lanes, HIDDEN), np.float32)
+        d_states[valid] = d
+        d_after = np.ascontiguousarray(turned(d_states.reshape(n, lanes, HIDDEN)))
+        d_gates, later = np.empty_like(gates), np.zeros((HIDDEN, lanes), np.float32)
         for t in reversed(range(n)):
             d = d_after[t] + later
             d_new = d * (1 - z[t]) * (1 - new[t] ** 2)
-            d_reset = d_new @ w["state"][:, 2 * HIDDEN:].T
-            d_gates[t, :, :HIDDEN] = d * (before[t] - new[t]) * z[t] * (1 - z[t])
-            d_gates[t, :, HIDDEN:2 * HIDDEN] = d_reset * before[t] * r[t] * (1 - r[t])
-            d_gates[t, :, 2 * HIDDEN:] = d_new
-            later = (d * z[t] + d_reset * r[t] + d_gates[t, :, :2 * HIDDEN] @ w["state"][:, :2 * HIDDEN].T) * keep[t]
-        d_flat, b_flat = d_gates.reshape(-1, 3 * HIDDEN), before.reshape(-1, HIDDEN)
+            d_reset = new_gate.T @ d_new
+            d_gates[t, :HIDDEN] = d * (before[t] - new[t]) * z[t] * (1 - z[t])
+            d_gates[t, HIDDEN:2 * HIDDEN] = d_reset * before[t] * r[t] * (1 - r[t])
+            d_gates[t, 2 * HIDDEN:] = d_new
+            later = (d * z[t] + d_reset * r[t] + both_gates.T @ d_gates[t, :2 * HIDDEN]) * keep[t]
+        full, d_turned = slice(None), turned(d_gates)
         grads["state"] = full, np.hstack([
-            b_flat.T @ d_flat[:, :2 * HIDDEN], (r.reshape(b_flat.shape) * b_flat).T @ d_flat[:, 2 * HIDDEN:]])
-        grads["gates"], grads["gate_bias"] = (full, embedded.T @ d_flat), (full, d_flat.sum(axis=0))
-        grads["inputs"] = _summed(inputs.ravel(), d_flat @ w["gates"].T)
-    return logs.reshape(n, lanes), state, grads
+            np.matmul(before, d_turned[..., :2 * HIDDEN]).sum(axis=0), np.matmul(r * before, d_turned[..., 2 * HIDDEN:]).sum(axis=0)])
+        grads["gates"] = full, np.matmul(d_gates, embedded).sum(axis=0).T
+        grads["gate_bias"] = full, d_gates.sum(axis=(0, 2))
+        grads["inputs"] = _summed(inputs.ravel(), np.matmul(d_turned, w["gates"].T).reshape(-1, WIDTH))
+    return logs.reshape(n, lanes), state.T, grads
 
 
 def lanes_of(texts: list[np.ndarray]):
@@ -178,7 +197,7 @@ def lanes_of(texts: list[np.ndarray]):
     Gives windows of (active lanes, inputs, starts of texts, targets, real
     tokens, text numbers).  The end token comes before every text.
     """
-    lanes = [(0, i, []) for i in range(min(LANES, len(texts)))]
+    lanes = [(0, i, []) for i in range(min(LANES, len(texts), 1 + sum(map(len, texts)) // (STEPS * WINDOWS)))]
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
         size, lane, held = lanes[0]
         held.append(i)
@@ -200,10 +219,24 @@ def lanes_of(texts: list[np.ndarray]):
         yield active, np.where(fresh, 0, laid[places - real]), fresh, laid[places], real, owners
 
 
+def lots(numbered: Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]) -> Iterator[tuple[list[pa.RecordBatch], list[np.ndarray]]]:
+    """Batches with their texts' word numbers, put together until they hold enough tokens."""
+    batches, texts, size = [], [], 0
+    for batch, rows in numbered:
+        batches.append(batch)
+        texts += rows
+        size += sum(map(len, rows))
+        if size >= LOT:
+            yield batches, texts
+            batches, texts, size = [], [], 0
+    if texts:
+        yield batches, texts
+
+
 def learn(w: Weights, texts: list[np.ndarray], moments: tuple[Weights, Weights], step: int) -> int:
     """One pass of truncated backpropagation with Adam, changing the weights in place.
 
-    Embeddings and forks change only when a window has them.
+    Embeddings change only when a window has them.
     """
     state = np.zeros((LANES, HIDDEN), np.float32)
     for active, inputs, fresh, targets, real, _ in lanes_of(texts):
@@ -258,7 +291,7 @@ class Vocabulary:
 
     def ranks(self, words: list[bytes]) -> np.ndarray:
         """Each word's row in the tables, -1 outside of them."""
-        return np.fromiter(map(self.rank.get, words, (-1 for _ in words)), np.int64, len(words))
+        return np.fromiter(map(self.rank.get, words, repeat(-1)), np.int64, len(words))
 
     def numbers(self, ranks: np.ndarray) -> np.ndarray:
         """The model's word numbers; the last one stands for all words outside the table."""
@@ -269,21 +302,22 @@ class Vocabulary:
         rng, n = np.random.default_rng(3), len(self.counts)
         w = {name: rng.normal(0, 0.3 if name in ("inputs", "gates") else 0.1, shape).astype(np.float32)
              for name, shape in shapes(n).items()}
-        smoothed = self.counts + 1
-        totals = np.bincount(classes_of(np.arange(n), n), smoothed, len(w["class_bias"]))
-        totals[-1] = self.rare_total
-        words = np.ones(FREQUENT)
-        words[:n] = smoothed[:FREQUENT]
-        place, fork, side = forks_of(np.arange(FREQUENT, n), n)
-        sides = [np.bincount(fork, smoothed[FREQUENT + place] * (side == s), len(w["forks"])) for s in (0, 1)]
-        w["forks"][:] = 0
-        w["forks"][:, HIDDEN] = np.log(np.maximum(sides[1], 1) / np.maximum(sides[0], 1))
-        return w | {"gate_bias": np.zeros_like(w["gate_bias"]), "class_bias": np.log(totals + 1).astype(np.float32),
-                    "word_bias": np.log(words).reshape(CLASSES, CLASS_WORDS).astype(np.float32)}
+        w["gate_bias"][:] = 0
+        counts = np.full(TABLE, NEVER)
+        counts[:n] = self.counts + 1
+        w["classes"][HIDDEN] = np.log(np.append(np.add.reduceat(counts, FIRSTS), self.rare_total))
+        start = 0
+        for band, (end, rows, columns) in enumerate(BANDS):
+            words = counts[start:end].reshape(-1, rows, columns)
+            w[f"rows{band}"][:, HIDDEN] = np.log(words.sum(axis=2))
+            if columns > 1:
+                w[f"counts{band}"][:] = np.log(words)
+            start = end
+        return w
 
 
 def _rows(w: Weights) -> np.ndarray:
-    """All weights in rows of one width, embeddings and forks with a row each."""
+    """All weights in rows of one width, embeddings with a row each."""
     flat = np.concatenate([value.ravel() for value in w.values()])
     return np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH)
 
@@ -293,7 +327,7 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     level = F.floor(F.log2("n") * 8)
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect()
-    room, least = BANDS[-1] - 1, 10**9
+    room, least = TABLE - 1, 10**9
     for r in sorted(levels, key=lambda r: -r["level"]):
         room -= r["words"]
         if room < 0:
@@ -333,10 +367,10 @@ def _train(texts: DataFrame, vocabulary, w: Weights) -> Weights:
         own = {name: value.copy() for name, value in start.value.items()}
         moments = tuple({name: np.zeros_like(value) for name, value in own.items()} for _ in range(2))
         words, n, step = vocabulary.value, 0, 0
-        for batch in batches:
-            rows = [words.numbers(words.ranks(tokens(text.as_py()))) for text in batch.column(0)]
+        numbered = ((batch, [words.numbers(words.ranks(tokens(text.as_py()))) for text in batch.column(0)]) for batch in batches)
+        for _, rows in lots(numbered):
             n += sum(map(len, rows))
-            step = learn(own, rows, moments, step) if rows else step
+            step = learn(own, rows, moments, step)
         if n:
             change = _rows(own) - _rows(start.value)
             for block in range(-(-len(change) // BLOCK)):
@@ -375,21 +409,29 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     model = shared(spark, weights)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, row = vocabulary.value, TaskContext.get().partitionId() << 33
-        for batch in batches:
-            words = [tokens(text.as_py()) for text in batch.column(2)]
-            ranks = [known.ranks(w) for w in words]
-            logs = log_likelihoods(model.value, [known.numbers(r) for r in ranks]) / np.log(10)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row, row + len(words))), *batch.columns[:2], pa.array([len(w) for w in words], pa.int64()),
-                pa.array([int((r >= 0).sum()) for r in ranks], pa.int64()),
-                pa.array([float(known.base[r].sum()) for r in ranks], pa.float64()), pa.array(logs),
-                pa.array([[w[i] for i in np.flatnonzero(r < 0)] for w, r in zip(words, ranks)], pa.list_(pa.binary())),
-            ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "model", "rare"])
-            row += len(words)
+        known = vocabulary.value
+
+        def numbered():
+            row = TaskContext.get().partitionId() << 33
+            for batch in batches:
+                words = [tokens(text.as_py()) for text in batch.column(2)]
+                ranks = [known.ranks(w) for w in words]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.arange(row, row + len(words))), *batch.columns[:2], pa.array([len(w) for w in words], pa.int64()),
+                    pa.array([int((r >= 0).sum()) for r in ranks], pa.int64()),
+                    pa.array([float(known.base[r].sum()) for r in ranks], pa.float64()),
+                    pa.array([[w[i] for i in np.flatnonzero(r < 0)] for w, r in zip(words, ranks)], pa.list_(pa.binary())),
+                ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "rare"]), [known.numbers(r) for r in ranks]
+                row += len(words)
+
+        for ready, texts in lots(numbered()):
+            logs, at = log_likelihoods(model.value, texts) / np.log(10), 0
+            for batch in ready:
+                yield batch.append_column("model", pa.array(logs[at:at + len(batch)]))
+                at += len(batch)
 
     scored = written(map_batches(rows, judge, "row long, doc_id long, held_out boolean, n_tokens long, known long, "
-                                 "base double, model double, rare array<binary>"), "scored")
+                                 "base double, rare array<binary>, model double"), "scored")
     c = F.coalesce("n", F.lit(0))
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.sum((c > 0).cast("long")).alias("rare_known"),
