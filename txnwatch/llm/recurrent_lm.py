@@ -40,7 +40,7 @@ LANES, STEPS = 512, 32
 # Texts take fewer lanes where they would fill fewer windows than this, so that little text also trains in many steps.
 WINDOWS = 256
 # Tokens laid out together, so many that the longest texts seldom run on alone.
-LOT = 4_000_000
+LOT = 2_000_000
 ROUNDS = 2
 # Rows of weights that are averaged together.
 BLOCK = 4_096
@@ -414,15 +414,23 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         def numbered():
             row = TaskContext.get().partitionId() << 33
             for batch in batches:
-                words = [tokens(text.as_py()) for text in batch.column(2)]
-                ranks = [known.ranks(w) for w in words]
+                numbers, found = [], []
+                # One text's words at a time, as they take far more memory than their numbers.
+                for text in batch.column(2):
+                    words = tokens(text.as_py())
+                    ranks = known.ranks(words)
+                    numbers.append(known.numbers(ranks))
+                    found.append((len(words), int((ranks >= 0).sum()), float(known.base[ranks].sum()),
+                                  [words[i] for i in np.flatnonzero(ranks < 0)]))
+                n_tokens, n_known, base, rare = zip(*found) if found else ([],) * 4
+                # The ids are copied, or they would hold on to the batch's texts.
+                every = pa.array(np.arange(len(numbers)))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(words))), *batch.columns[:2], pa.array([len(w) for w in words], pa.int64()),
-                    pa.array([int((r >= 0).sum()) for r in ranks], pa.int64()),
-                    pa.array([float(known.base[r].sum()) for r in ranks], pa.float64()),
-                    pa.array([[w[i] for i in np.flatnonzero(r < 0)] for w, r in zip(words, ranks)], pa.list_(pa.binary())),
-                ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "rare"]), [known.numbers(r) for r in ranks]
-                row += len(words)
+                    pa.array(np.arange(row, row + len(numbers))), *(column.take(every) for column in batch.columns[:2]),
+                    pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()), pa.array(base, pa.float64()),
+                    pa.array(rare, pa.list_(pa.binary())),
+                ], names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "rare"]), numbers
+                row += len(numbers)
 
         for ready, texts in lots(numbered()):
             logs, at = log_likelihoods(model.value, texts) / np.log(10), 0
