@@ -29,8 +29,9 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def topic_of(folder: str, name: str = "txn_topic") -> Topic:
-    """The message log kept as ``<folder>/<name>.parquet``, read with at least eight partitions."""
-    return Topic(path=folder, glob=f"{name}.parquet", min_partitions=8)
+    """The message log kept as ``<folder>/<name>.parquet``, one file or a folder of them, read with at least eight partitions."""
+    # Spark streams a single file only when its path is a pattern.
+    return Topic(path=f"{folder.rstrip('/')}/{{{name}.parquet}}", min_partitions=8)
 
 
 def parsed_fields(messages: DataFrame, typed: bool = True) -> DataFrame:
